@@ -111,18 +111,20 @@ def title_terms(normalized: Column, stop_words: list[str] | tuple[str, ...] | No
 
     Stop words are dropped first, so bigrams span removed words.  Repeats are
     kept (``filter`` rather than ``array_except``, which would de-duplicate).
+    One ``aggregate`` pass builds both lists, so the tokens are extracted once.
     """
     words = list(default_stop_words() if stop_words is None else stop_words)
     stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
     toks = F.filter(tokens(normalized), lambda t: ~F.array_contains(stop, t))
-    n = F.size(toks)
-    bigrams = F.when(
-        n > 1,
-        F.zip_with(F.slice(toks, 1, F.greatest(n - 1, F.lit(1))),
-                   F.slice(toks, 2, F.greatest(n - 1, F.lit(1))),
-                   lambda a, b: F.concat(a, F.lit(" "), b)),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.concat(toks, bigrams)
+    empty = F.array().cast("array<string>")
+    start = F.struct(F.lit(None).cast("string").alias("prev"), empty.alias("uni"), empty.alias("bi"))
+
+    def step(acc: Column, t: Column) -> Column:
+        bigrams = F.when(acc["prev"].isNull(), acc["bi"]).otherwise(
+            F.array_append(acc["bi"], F.concat(acc["prev"], F.lit(" "), t)))
+        return F.struct(t.alias("prev"), F.array_append(acc["uni"], t).alias("uni"), bigrams.alias("bi"))
+
+    return F.aggregate(toks, start, step, lambda acc: F.concat(acc["uni"], acc["bi"]))
 
 
 def word_set(normalized: Column) -> Column:

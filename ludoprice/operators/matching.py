@@ -156,12 +156,13 @@ def best_match_jaccard(groups: DataFrame, threshold: float = 0.3, profile: str =
                     F.col("jaccard.score").alias("score"))
 
 
-def with_best_match(g: DataFrame, threshold: float = 0.6, max_features: int = DEFAULT_MAX_FEATURES,
-                    out: str = "match") -> DataFrame:
-    """Add ``out`` = struct(match_pos, score, method) to groups from :func:`with_candidates`.
+def with_best_match(g: DataFrame, threshold: float = 0.6, max_features: int = DEFAULT_MAX_FEATURES) -> DataFrame:
+    """Add ``match_pos``, ``score`` and ``method`` to groups from :func:`with_candidates`.
 
     TF-IDF decides unless the group has valid candidates but no document has
-    a term; then word overlap decides, with the same threshold.
+    a term; then word overlap decides, with the same threshold.  The result
+    leaves through ``inline`` (a generator), so a later filter on the score
+    stays above it instead of being pushed down and re-deriving the fit.
     """
     m = with_jaccard_match(with_tfidf_match(g, threshold, max_features, "_tf"), threshold, "_jc")
     use_jaccard = (F.size("cands") > 0) & ~F.col("has_term")
@@ -169,15 +170,14 @@ def with_best_match(g: DataFrame, threshold: float = 0.6, max_features: int = DE
                                         F.lit("jaccard").alias("method"))) \
         .otherwise(F.struct(F.col("_tf.match_pos").alias("match_pos"), F.col("_tf.score").alias("score"),
                             F.lit("tfidf").alias("method")))
-    return m.withColumn(out, pick).drop("_tf", "_jc")
+    return m.select(*[c for c in m.columns if c not in ("_tf", "_jc")], F.inline(F.array(pick)))
 
 
 def best_match(groups: DataFrame, threshold: float = 0.6, profile: str = "standard",
                stop_words=None, max_features: int = DEFAULT_MAX_FEATURES) -> DataFrame:
     """TF-IDF best match, falling back to word overlap for termless groups."""
     g = with_best_match(with_candidates(groups, profile, stop_words), threshold, max_features)
-    return g.select("request_id", F.col("match.match_pos").alias("match_pos"),
-                    F.col("match.score").alias("score"), F.col("match.method").alias("method"))
+    return g.select("request_id", "match_pos", "score", "method")
 
 
 def group_tfidf(groups: DataFrame, profile: str = "full", stop_words=None,

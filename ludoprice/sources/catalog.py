@@ -74,25 +74,33 @@ def _game_id(e: Column) -> Column:
     return J.integral(J.field(e, "$.id"))
 
 
-def catalog_page_scan(pages: DataFrame, start_page: int = 1, limit: int | None = 500,
+def catalog_page_scan(pages: DataFrame, start_page: int | DataFrame = 1, limit: int | None = 500,
                       max_pages: int | None = None) -> DataFrame:
     """Records of consecutive usable pages from ``start_page``, in (page, pos) order.
 
     The walk stops before the first page that is absent, unusable or beyond
     ``max_pages`` pages; earlier pages are kept.  Only JSON-object elements are
-    returned, and at most ``limit`` of them (None keeps all).
+    returned, and at most ``limit`` of them (None keeps all).  ``start_page``
+    is a number or a one-row DataFrame with a ``start_page`` column (such as
+    the page after a stored cursor), so the start never has to be collected.
     """
-    state = with_page_state(latest_fetches(pages)).filter(F.col("page") >= start_page)
+    spark = pages.sparkSession
+    if isinstance(start_page, DataFrame):
+        start = start_page.select(F.col("start_page").cast("int").alias("start_page"))
+    else:
+        start = spark.range(1).select(F.lit(start_page).cast("int").alias("start_page"))
+    state = (with_page_state(latest_fetches(pages)).crossJoin(start)
+             .filter(F.col("page") >= F.col("start_page")))
     usable = state.filter(F.col("reason").isNull()).select("page")
-    # The walk ends at the smallest page >= start that is not usable: it is either
-    # start itself or the successor of a usable page.
+    # The walk ends at the smallest page >= start that is not usable: either
+    # the start itself or the successor of a usable page.
     candidates = (usable.select((F.col("page") + 1).alias("page"))
-                  .unionByName(state.sparkSession.range(1).select(F.lit(start_page).cast("int").alias("page"))))
-    end = (candidates.join(usable, "page", "left_anti")
-           .agg(F.min("page").alias("end_page")))
-    walked = state.filter(F.col("reason").isNull()).crossJoin(end).filter(F.col("page") < F.col("end_page"))
+                  .unionByName(start.select(F.col("start_page").alias("page"))))
+    end = candidates.join(usable, "page", "left_anti").agg(F.min("page").alias("end_page"))
+    walked = (state.filter(F.col("reason").isNull()).crossJoin(end)
+              .filter(F.col("page") < F.col("end_page")))
     if max_pages is not None:
-        walked = walked.filter(F.col("page") < start_page + max_pages)
+        walked = walked.filter(F.col("page") < F.col("start_page") + max_pages)
     rows = (_record_rows(walked)
             .filter("is_object")
             .select("page", "pos", _game_id(F.col("e")).alias("game_id"), "record"))
@@ -264,3 +272,19 @@ def nullable_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     rejects = rows.filter(F.col("reject_reason").isNotNull()).select(
         "page", "pos", F.col("reject_reason").alias("reason"))
     return kept, rejects
+
+
+def scanned_records(scan: DataFrame) -> DataFrame:
+    """Element rows of a page scan (page, pos, record) ready for the parsers."""
+    return scan.withColumn("e", J.parse(F.col("record"))).withColumn("is_object", F.lit(True))
+
+
+def parse_scan_lenient(scan: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Lenient games rows of the records a page scan returned."""
+    rows = with_lenient_columns(scanned_records(scan), now)
+    return rows.filter(F.col("reject_reason").isNull()).select("page", "pos", *GAME_OUTPUT)
+
+
+def parse_scan_nullable(scan: DataFrame, now: datetime = DEFAULT_NOW) -> tuple[DataFrame, DataFrame]:
+    """Nullable-dialect rows and rejects of the records a page scan returned."""
+    return nullable_split(with_nullable_columns(scanned_records(scan), now))
