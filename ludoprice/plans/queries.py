@@ -21,7 +21,12 @@ from ..operators import queues as Q
 from ..operators import reports as R
 from ..sources import catalog as C
 from ..sources import responses as S
+from ..sources import markup as HTML
+from ..store import Store
+from ..streaming import catalog as SC
+from ..streaming import prices as SP
 from ..tables import Tables
+from . import jobs as JOB
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -39,7 +44,10 @@ def catalog_parse_lenient(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_parse_nullable(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _rejects = C.catalog_parse_nullable(_t(spark, folder).catalog_pages, DEFAULT_NOW)
+    """Second-dialect rows; rejected records go to a quarantine table first."""
+    store = Store.for_run(spark, "catalog_parse_nullable")
+    rows, rejects = C.catalog_parse_nullable(_t(spark, folder).catalog_pages, DEFAULT_NOW)
+    store.write("quarantine", rejects)
     return rows
 
 
@@ -202,9 +210,12 @@ def purge_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate a price table stored before scores existed, and the cursor table."""
     t = _t(spark, folder)
-    prices, _cursor = W.evolve_schema(t.price_rows.drop("similarity_score"), t.ingest_cursor)
-    return prices
+    store = Store.for_run(spark, "evolve_schema")
+    prices, cursor = W.evolve_schema(t.price_rows.drop("similarity_score"), t.ingest_cursor)
+    store.write("cursor", cursor)
+    return store.write("prices", prices)
 
 
 def nan_to_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,3 +365,126 @@ def batch_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def priced_batch_quality(spark: SparkSession, folder: str) -> DataFrame:
     return R.priced_batch_quality(gated_records(_t(spark, folder), 50))
+
+
+# Jobs ----------------------------------------------------------------------
+
+def games_only_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.games_only_ingest(t.catalog_pages, t.game_rows, Store.for_run(spark, "games_only_ingest"),
+                                DEFAULT_NOW, limit=500)
+    return out["games"]
+
+
+def sequential_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.sequential_ingest(t.catalog_pages, t.game_rows, t.ingest_cursor, t.price_rows,
+                                Store.for_run(spark, "sequential_ingest"), DEFAULT_NOW, limit=50)
+    return out["games"]
+
+
+def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.incremental_refresh(t.catalog_pages, t.game_rows, t.price_rows, t.ingest_cursor,
+                                  t.search_responses, t.offer_responses,
+                                  Store.for_run(spark, "incremental_refresh"), DEFAULT_NOW, limit=100)
+    return out["report"]
+
+
+def _ingest_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.ingest_price_report(t.catalog_pages, t.game_rows, t.price_rows, t.ingest_cursor,
+                                  t.search_responses, t.offer_responses,
+                                  Store.for_run(spark, "ingest_price_report"), DEFAULT_NOW)
+    return out["report"]
+
+
+def ingest_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_price_report(spark, folder).select(
+        "priced", "mean_score", "high_quality", "new_games", "new_prices", "score_change",
+        "coverage_before", "coverage_after")
+
+
+def run_delta(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_price_report(spark, folder).select(
+        "new_games", "new_prices", "score_change", "coverage_before", "coverage_after")
+
+
+def prices_only_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.prices_only_refresh(t.game_rows, t.price_rows, t.search_responses, t.offer_responses,
+                                  Store.for_run(spark, "prices_only_refresh"), DEFAULT_NOW, max_games=50)
+    return out["prices"]
+
+
+def storefront_pricing(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.storefront_pricing(t.game_rows, t.price_rows, t.storefront_responses,
+                                 Store.for_run(spark, "storefront_pricing"), DEFAULT_NOW, max_games=50)
+    return out["prices"]
+
+
+def multi_source_pricing(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.multi_source_pricing(t.game_rows, t.price_rows, t.search_responses, t.offer_responses,
+                                   t.deal_responses, Store.for_run(spark, "multi_source_pricing"), DEFAULT_NOW,
+                                   max_games=50)
+    return out["prices"]
+
+
+def stale_refresh_full(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.stale_refresh_full(t.game_rows, t.catalog_pages, Store.for_run(spark, "stale_refresh_full"),
+                                 DEFAULT_NOW, days=30)
+    return out["games"]
+
+
+def placeholder_cleanup(spark: SparkSession, folder: str) -> DataFrame:
+    out = JOB.placeholder_cleanup(_t(spark, folder).price_rows, Store.for_run(spark, "placeholder_cleanup"))
+    return out["purge_counts"]
+
+
+def similarity_upgrade(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.similarity_upgrade(t.game_rows, t.price_rows, t.ingest_cursor,
+                                 Store.for_run(spark, "similarity_upgrade"))
+    return out["score_coverage"]
+
+
+def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    store = Store.for_run(spark, "table_roundtrip")
+    return JOB.table_roundtrip(_t(spark, folder).game_rows, store.path("games"), "parquet")
+
+
+# Stored HTML -------------------------------------------------------------
+
+def selector_census(spark: SparkSession, folder: str) -> DataFrame:
+    return HTML.selector_census(_t(spark, folder).shop_html)
+
+
+def selector_samples(spark: SparkSession, folder: str) -> DataFrame:
+    return HTML.selector_samples(_t(spark, folder).shop_html, k=3)
+
+
+def selector_probe(spark: SparkSession, folder: str) -> DataFrame:
+    """Census of every stored page; the first three samples per selector are written beside it."""
+    pages = _t(spark, folder).shop_html
+    store = Store.for_run(spark, "selector_probe")
+    store.write("selector_samples", HTML.selector_samples(pages, k=3))
+    return store.write("selector_census", HTML.selector_census(pages))
+
+
+# Streams -------------------------------------------------------------------
+
+def stream_catalog_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = Store.for_run(spark, "stream_catalog_ingest")
+    return SC.stream_catalog_ingest(spark, folder, t.game_rows, t.ingest_cursor, store,
+                                    name_glob="catalog_pages.parquet")
+
+
+def stream_price_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    store = Store.for_run(spark, "stream_price_refresh")
+    return SP.stream_price_refresh(spark, folder, t.game_rows, t.search_responses, t.price_rows, store,
+                                   name_glob="offer_responses.parquet")

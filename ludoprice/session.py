@@ -36,9 +36,11 @@ def build_session(master: str | None = None, app_name: str = "ludoprice",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only when
-    the session has none (a local run or a test) is a fresh local folder made
-    and registered, so that checkpoint() and written tables still work.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  Only a
+    local session without one (a test or a trial run) gets a fresh local
+    folder, registered so that checkpoint() and written tables still work; a
+    cluster session without the setting is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -46,6 +48,8 @@ def work_dir(spark: SparkSession) -> str:
         if jdir.isDefined():
             configured = jdir.get()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="ludoprice-work-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)

@@ -185,6 +185,16 @@ GAME_OUTPUT = ["game_id", "title", "release_date", "genres", "platforms", "ratin
                "critic_score", "last_update"]
 
 
+def lenient_rows(pages: DataFrame, now: datetime | Column = DEFAULT_NOW) -> DataFrame:
+    """Lenient games columns of every record of the latest good fetch of each page.
+
+    Rejected records are kept with their ``reject_reason``, and the fetch
+    columns (``fetch_id``, ``fetched_at``) stay, for jobs that order records
+    by fetch time or quarantine rejects.
+    """
+    return with_lenient_columns(catalog_records(parsable_fetches(pages)), now)
+
+
 def catalog_parse_lenient(pages: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Games rows from every record of the latest good fetch of each page.
 
@@ -192,10 +202,15 @@ def catalog_parse_lenient(pages: DataFrame, now: datetime = DEFAULT_NOW) -> Data
     are skipped, and a record with a JSON-null name, list, item or platform is
     dropped on its own; the rest of its page stays.
     """
-    rows = with_lenient_columns(catalog_records(parsable_fetches(pages)), now)
+    rows = lenient_rows(pages, now)
     return rows.filter(F.col("reject_reason").isNull()).select("page", "pos", *GAME_OUTPUT)
 
 
+def good_fetches(pages: DataFrame) -> DataFrame:
+    """Every fetch (not only the latest) with status 200 and a JSON-object body."""
+    return pages.filter((F.col("status") == 200) & J.is_object(J.parse(F.col("body"))))
+
+
 def parse_rejects(pages: DataFrame) -> DataFrame:
     """Elements the lenient parser rejects, with the reason, for a quarantine.
 
@@ -276,7 +291,8 @@ def nullable_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def scanned_records(scan: DataFrame) -> DataFrame:
     """Element rows of a page scan (page, pos, record) ready for the parsers."""
-    return scan.withColumn("e", J.parse(F.col("record"))).withColumn("is_object", F.lit(True))
+    return (scan.drop("game_id").withColumn("e", J.parse(F.col("record")))
+            .withColumn("is_object", F.lit(True)))
 
 
 def parse_scan_lenient(scan: DataFrame, now: datetime = DEFAULT_NOW) -> DataFrame:

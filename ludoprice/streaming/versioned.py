@@ -1,0 +1,115 @@
+"""Replay-safe keyed tables for streaming upserts on plain Parquet.
+
+A micro-batch must not overwrite the files it reads, and a batch that is
+replayed after a failure must give the same table.  So micro-batch ``n``
+reads the newest *committed* version below ``n`` and writes version ``n``
+(overwriting any partial attempt).  A version is committed once Spark's
+writer has left its ``_SUCCESS`` marker.
+
+Merges are made order-independent by keeping, per row, the apply-order key
+(``_last``) of the batch row its updatable columns came from and, for keys
+first seen in the stream, the order key (``_first``) of the row its other
+columns came from.  A record replaces a value only when it comes later (or,
+for first values, earlier) than the one held, so the final table equals the
+batch merge of all records in order, whatever the micro-batch boundaries.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import path_exists
+
+HIDDEN = ["_new", "_last", "_first"]
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+class VersionedTable:
+    """Versions ``root/v=<n>`` of one table, one per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def path(self, version: int) -> str:
+        return f"{self.root}/v={version:012d}"
+
+    def committed(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        versions = []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                versions.append(int(m.group(1)))
+        return sorted(versions)
+
+    def read_before(self, version: int, initial: DataFrame) -> DataFrame:
+        """The newest committed version below ``version``, else ``initial``."""
+        older = [v for v in self.committed() if v < version]
+        if not older:
+            return initial
+        return self.spark.read.parquet(self.path(older[-1]))
+
+    def latest(self, initial: DataFrame) -> DataFrame:
+        versions = self.committed()
+        return self.spark.read.parquet(self.path(versions[-1])) if versions else initial
+
+    def write(self, version: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self.path(version))
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.root)
+
+
+def as_state(stored: DataFrame, seq_type: str) -> DataFrame:
+    """A stored table with empty merge-state columns: no row came from the stream yet."""
+    return stored.select("*", F.lit(False).alias("_new"), F.lit(None).cast(seq_type).alias("_last"),
+                         F.lit(None).cast(seq_type).alias("_first"))
+
+
+def merge_ordered(state: DataFrame, batch: DataFrame, key: str, seq: list[str], update_cols: list[str],
+                  first_cols: list[str], columns: list[str]) -> DataFrame:
+    """Merge batch rows into a state table so that the apply order is ``seq``.
+
+    Stored keys (``_new`` false) take ``update_cols`` from their latest row
+    overall and keep the other columns; keys first seen in batches take
+    ``update_cols`` from their latest row and ``first_cols`` from their
+    earliest.  Every stored row of a repeated key is updated alike.  Rows
+    with a NULL key are ignored.
+    """
+    order = F.struct(*[F.col(c) for c in seq])
+    folded = (batch.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max_by(F.struct(*[F.col(c) for c in update_cols]), order).alias("_u"),
+        F.max(order).alias("_u_seq"),
+        F.min_by(F.struct(*[F.col(c) for c in first_cols]), order).alias("_f"),
+        F.min(order).alias("_f_seq")))
+    joined = state.join(folded, key, "left")
+    take_u = F.col("_u_seq").isNotNull() & (F.col("_last").isNull() | (F.col("_u_seq") > F.col("_last")))
+    take_f = F.col("_new") & F.col("_f_seq").isNotNull() & (F.col("_f_seq") < F.col("_first"))
+
+    def value(c: str) -> F.Column:
+        if c in update_cols:
+            return F.when(take_u, F.col(f"_u.{c}")).otherwise(F.col(c)).alias(c)
+        if c in first_cols:
+            return F.when(take_f, F.col(f"_f.{c}")).otherwise(F.col(c)).alias(c)
+        return F.col(c)
+
+    kept = joined.select(key, *[value(c) for c in columns], "_new",
+                         F.when(take_u, F.col("_u_seq")).otherwise(F.col("_last")).alias("_last"),
+                         F.when(take_f, F.col("_f_seq")).otherwise(F.col("_first")).alias("_first"))
+    inserted = folded.join(state.select(key), key, "left_anti").select(
+        key, *[(F.col(f"_u.{c}") if c in update_cols else F.col(f"_f.{c}")).alias(c) for c in columns],
+        F.lit(True).alias("_new"), F.col("_u_seq").alias("_last"), F.col("_f_seq").alias("_first"))
+    return kept.unionByName(inserted)
+
+
+def visible(state: DataFrame) -> DataFrame:
+    """The table without its merge-state columns."""
+    return state.drop(*HIDDEN)
