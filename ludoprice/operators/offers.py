@@ -18,7 +18,7 @@ from ..functions.formatting import (PRODUCT_URL_TEMPLATE, REDIRECT_URL_TEMPLATE,
                                     listing_url)
 from ..sources.responses import (AGGREGATOR, DEAL_SITE, DEFAULT_AGGREGATOR_SHOP, STOREFRONT, aggregator_offers,
                                  deal_site_offers, latest_rows, search_groups, storefront_details)
-from .matching import with_best_match, with_candidates
+from .matching import ROUND_PLACES, with_best_match, with_candidates
 
 AGGREGATOR_GATE = 0.5
 AGGREGATOR_FIRST_HIT_SCORE = 0.9
@@ -126,7 +126,7 @@ def gated_best_price(games: DataFrame, search: DataFrame, offer_responses: DataF
                          F.col("hit0.title").alias("listing_title"))
     scored = with_best_match(with_candidates(groups.filter(F.col("plain").isNotNull()
                                                            & F.col("listing_title").isNotNull()), "standard"))
-    passing = scored.filter(F.col("score") >= F.lit(gate)).select(
+    passing = scored.filter(F.round(F.col("score"), ROUND_PLACES) >= F.lit(gate)).select(
         "game_id", "plain", "listing_title", F.col("score").alias("similarity_score"))
     best = _latest_offer_lists(offer_responses, passing, default_shop)
     return passing.join(best.select("plain", "amount", "shop", "url"), "plain").select(

@@ -28,7 +28,7 @@ def similarity_stats(prices: DataFrame) -> DataFrame:
     return prices.agg(
         F.lit(True).alias("similarity_support"),
         F.count(s).alias("scored"),
-        F.coalesce(F.avg(s).cast("double"), F.lit(0.0)).alias("mean_score"),
+        F.coalesce(F.avg(s.cast("double")), F.lit(0.0)).alias("mean_score"),
         F.count_if(s >= F.lit(HIGH)).alias("high"),
         F.count_if((s >= F.lit(MEDIUM)) & (s < F.lit(HIGH))).alias("medium"),
         F.count_if(s < F.lit(MEDIUM)).alias("low"))

@@ -7,6 +7,8 @@ operators of the library applied with their default parameters.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -488,3 +490,16 @@ def stream_price_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.for_run(spark, "stream_price_refresh")
     return SP.stream_price_refresh(spark, folder, t.game_rows, t.search_responses, t.price_rows, store,
                                    name_glob="offer_responses.parquet")
+
+
+# Reference SQL -------------------------------------------------------------
+
+SQL_FOLDER = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """SQL stating what some queries return, for DuckDB over the same tables as views.
+
+    Keys are query names; each file sits in ``sql/`` beside this module.
+    """
+    return {p.stem: p.read_text() for p in sorted(SQL_FOLDER.glob("*.sql"))}

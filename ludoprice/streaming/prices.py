@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import json as J
 from ..functions.formatting import euro_label
 from ..operators import merge as W
-from ..operators.matching import with_best_match, with_candidates
+from ..operators.matching import ROUND_PLACES, with_best_match, with_candidates
 from ..operators.offers import AGGREGATOR_GATE, cheapest_offer, game_titles
 from ..sources.responses import DEFAULT_AGGREGATOR_SHOP, aggregator_offers, latest_rows, search_groups
 from ..store import Store
@@ -38,7 +38,7 @@ def matched_games(games: DataFrame, search: DataFrame, gate: float = AGGREGATOR_
                          F.col("hit0.id").alias("plain"), F.col("title").alias("game_title")) \
         .filter(F.col("plain").isNotNull() & F.col("hits")[0]["title"].isNotNull())
     scored = with_best_match(with_candidates(groups, "standard"))
-    return scored.filter(F.col("score") >= F.lit(gate)).select(
+    return scored.filter(F.round(F.col("score"), ROUND_PLACES) >= F.lit(gate)).select(
         "game_id", F.col("game_title").alias("title"), "plain", F.col("score").alias("match_score"))
 
 
