@@ -21,6 +21,8 @@ from ..functions.text import normalize_title, title_terms, word_set
 
 DEFAULT_MAX_FEATURES = 1000
 ROUND_PLACES = 9
+#: Candidate pairs one task produces in candidate search's word join.
+PAIRS_PER_TASK = 1_000_000
 
 
 
@@ -226,25 +228,47 @@ def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, cap: int
     """Up to ``k`` shop listings per game that share title words with it.
 
     A word links a game to listings only when at most ``cap`` listings carry
-    it, which keeps the word join bounded; listings whose normalised title
-    equals the game's are candidates whatever their words.  ``shared`` is the
-    number of distinct words the two titles share; ranking is by shared, then
-    listing id.
+    it, which bounds the pairs any one word can create; listings whose
+    normalised title equals the game's are candidates whatever their words.
+    ``shared`` is the number of distinct words the two titles share; ranking
+    is by shared, then listing id.
+
+    Pairs are first counted on narrow (game, listing) keys: ``linked`` is the
+    number of linking words they share.  The words a pair can share beyond
+    those are the game's frequent words, so ``shared <= linked + frequent``.
+    With ``bar`` the k-th largest ``linked`` of the game, a pair whose bound
+    is below ``bar`` is beaten by k pairs and cannot be in the top k; only
+    the remaining pairs are scored exactly with the word arrays.
     """
     g = (games.groupBy("game_id").agg(F.min("title").alias("title"))
          .select("game_id", normalize_title(F.col("title"), profile).alias("norm"))
          .filter(F.col("norm") != "")
-         .withColumn("words", word_set(F.col("norm"))))
+         .withColumn("gw", word_set(F.col("norm"))))
     lst = (listings.filter(F.col("listing_title").isNotNull())
            .select("listing_id", normalize_title(F.col("listing_title"), profile).alias("norm"))
-           .withColumn("words", word_set(F.col("norm"))))
-    listing_words = lst.select("listing_id", F.explode("words").alias("word"))
-    linking = (listing_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-               .filter(F.col("df") <= cap).select("word"))
-    game_words = g.select("game_id", F.explode("words").alias("word"))
-    by_word = (game_words.join(linking, "word", "left_semi")
-               .join(listing_words, "word")
-               .select("game_id", "listing_id"))
+           .withColumn("lw", word_set(F.col("norm"))))
+    listing_words = lst.select("listing_id", F.explode("lw").alias("word"))
+    df = listing_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    game_words = g.select("game_id", F.explode("gw").alias("word")).join(df, "word", "left")
+    linking_game_words = game_words.filter(F.col("df") <= cap).select("game_id", "word")
+    frequent = game_words.groupBy("game_id").agg(F.count_if(F.col("df") > cap).alias("frequent"))
+    # The word join multiplies rows by up to ``cap``; its game side is spread
+    # over enough tasks for the expected pair count, because adaptive
+    # execution would otherwise coalesce the small input into a few tasks
+    # and leave the whole expansion to them.
+    expected = (linking_game_words.join(df, "word")
+                .agg(F.coalesce(F.sum("df"), F.lit(0)).alias("pairs")).first()["pairs"])
+    parts = max(games.sparkSession.sparkContext.defaultParallelism,
+                -(-int(expected) // PAIRS_PER_TASK))
+    linked = (linking_game_words.repartition(parts, "game_id").join(listing_words, "word")
+              .groupBy("game_id", "listing_id").agg(F.count(F.lit(1)).alias("linked")))
+    by_linked = Window.partitionBy("game_id").orderBy(F.desc("linked"))
+    bars = (linked.withColumn("r", F.row_number().over(by_linked)).filter(F.col("r") <= k)
+            .groupBy("game_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("linked")).otherwise(F.lit(0))
+                                    .alias("bar")))
+    survivors = (linked.join(bars, "game_id").join(frequent, "game_id")
+                 .filter(F.col("linked") + F.col("frequent") >= F.col("bar"))
+                 .select("game_id", "listing_id"))
     # Listings with the same normalised title share every word of it, so only
     # the k smallest listing ids of a title can reach the top k of a game.
     same_title = (lst.filter(F.col("norm") != "")
@@ -252,9 +276,9 @@ def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, cap: int
                   .filter(F.col("r") <= k)
                   .join(g.select("game_id", "norm"), "norm")
                   .select("game_id", "listing_id"))
-    pairs = by_word.unionByName(same_title).distinct()
-    scored = (pairs.join(g.select("game_id", F.col("words").alias("gw")), "game_id")
-              .join(lst.select("listing_id", F.col("words").alias("lw")), "listing_id")
+    scored = (survivors.unionByName(same_title).distinct()
+              .join(g.select("game_id", "gw"), "game_id")
+              .join(lst.select("listing_id", "lw"), "listing_id")
               .select("game_id", "listing_id",
                       F.size(F.array_intersect("gw", "lw")).cast("int").alias("shared")))
     w = Window.partitionBy("game_id").orderBy(F.desc("shared"), F.asc("listing_id"))

@@ -90,16 +90,15 @@ def _ok_latest(responses: DataFrame, bodies: list[str]) -> DataFrame:
     return latest.filter(ok)
 
 
-def _latest_offer_lists(offer_responses: DataFrame, plains: DataFrame, default_shop: str) -> DataFrame:
-    """Cheapest offer under key p of the latest ok price response for each wanted plain p.
+def latest_cheapest_offers(offer_responses: DataFrame, default_shop: str) -> DataFrame:
+    """Cheapest offer under key p of the latest ok price response of every listing key p.
 
-    Price responses are first cut down to the wanted listing keys (a
-    semi-join against the small key side), then the latest ok response per
-    key is chosen on narrow columns, and only the winners' bodies are parsed.
+    The latest ok response per key is chosen on narrow columns (a partial
+    aggregate, so the popular key's many responses collapse map-side); only
+    the winners' bodies are then kept by a semi-join, exploded and reduced.
     """
     ok = offer_responses.filter((F.col("status") == 200) & J.parse(F.col("body")).isNotNull())
-    wanted = ok.join(plains.select("plain").distinct(), "plain", "left_semi")
-    latest = latest_rows(wanted, "plain")
+    latest = latest_rows(ok, "plain")
     offers = aggregator_offers(latest, default_shop).filter(F.col("listing_key") == F.col("plain"))
     return cheapest_offer(offers.select("request_id", "plain", "listing_key", "offer_pos", "amount", "shop", "url"),
                           keys=["request_id", "plain", "listing_key"])
@@ -128,7 +127,7 @@ def gated_best_price(games: DataFrame, search: DataFrame, offer_responses: DataF
                                                            & F.col("listing_title").isNotNull()), "standard"))
     passing = scored.filter(F.round(F.col("score"), ROUND_PLACES) >= F.lit(gate)).select(
         "game_id", "plain", "listing_title", F.col("score").alias("similarity_score"))
-    best = _latest_offer_lists(offer_responses, passing, default_shop)
+    best = latest_cheapest_offers(offer_responses, default_shop)
     return passing.join(best.select("plain", "amount", "shop", "url"), "plain").select(
         "game_id", "listing_title", euro_label(F.col("amount")).alias("price_label"),
         "shop", "url", "similarity_score")
@@ -140,7 +139,7 @@ def aggregator_first_hit(search: DataFrame, offer_responses: DataFrame,
     """Aggregator quote from hit 0 taken unchecked, with a fixed score."""
     hits = _hit_zero(search).select("game_id", F.col("hit0.id").alias("plain"),
                                     F.col("hit0.title").alias("listing_title")).filter(F.col("plain").isNotNull())
-    best = _latest_offer_lists(offer_responses, hits, default_shop)
+    best = latest_cheapest_offers(offer_responses, default_shop)
     return hits.join(best.select("plain", "amount", "shop", "url"), "plain").select(
         "game_id", "listing_title", euro_label(F.col("amount")).alias("price_label"), "shop", "url",
         F.lit(score).alias("similarity_score"))

@@ -92,7 +92,10 @@ def incremental_refresh(pages: DataFrame, games: DataFrame, prices: DataFrame, c
     keys = store.write("stale_keys", stale.select("game_id").distinct())
     touched_games = W.touch_rows(games, keys, now)
     touched = games.join(keys, "game_id", "left_semi").agg(F.count(F.lit(1)).alias("touched"))
-    scan = store.write("scan", CUR.union_page_batches(pages, cursor, limit, PAGE_SIZE))
+    # The limit is rounded up to whole pages, so no record of a page that was
+    # read is cut off while the cursor moves past it.
+    whole = CUR.whole_pages(limit, PAGE_SIZE) * PAGE_SIZE
+    scan = store.write("scan", CUR.union_page_batches(pages, cursor, whole, PAGE_SIZE))
     batch = store.write("batch", C.parse_scan_lenient(scan, now))
     out = {"games": store.write("games", W.upsert_games_partial(touched_games, batch, ["page", "pos"]))}
     counts = store.write("upsert_counts", W.upsert_counts(touched_games, batch))

@@ -16,6 +16,9 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Stored result pages can be very long; small Arrow batches keep the
+    # HTML census within a Python worker's memory.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 

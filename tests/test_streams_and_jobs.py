@@ -100,7 +100,7 @@ def test_incremental_refresh_writes_cursor_after_data(spark, data_dir, tmp_path)
     out = JOB.incremental_refresh(t["catalog_pages"], t["game_rows"], t["price_rows"], t["ingest_cursor"],
                                   t["search_responses"], t["offer_responses"], store)
     report = out["report"].first()
-    assert report["ingested"] <= 100
+    assert report["ingested"] <= 120
     assert report["inserted"] + report["updated"] <= report["ingested"]
     games_done = os.path.getmtime(os.path.join(store.path("games"), "_SUCCESS"))
     cursor_done = os.path.getmtime(os.path.join(store.path("cursor"), "_SUCCESS"))
