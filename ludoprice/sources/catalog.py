@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from .. import DEFAULT_NOW
 from ..functions import json as J
@@ -74,6 +75,25 @@ def _game_id(e: Column) -> Column:
     return J.integral(J.field(e, "$.id"))
 
 
+def walk_end(narrow: DataFrame) -> DataFrame:
+    """One row ``end_page``: the first page at or after the start that is absent or unusable.
+
+    ``narrow`` holds one row per page at or after ``start_page`` with its
+    ``usable`` flag.  Ordered by page, the walk ends at the first unusable
+    page, at the first hole between neighbouring pages, before a first page
+    beyond the start, or after the last page, whichever comes first.  The
+    rows are two integers and a flag per page, so the single ordered pass
+    is cheap next to the page bodies it saves from being parsed again.
+    """
+    prev = F.lag("page").over(Window.orderBy("page"))
+    marked = narrow.select("page", "start_page", "usable", prev.alias("prev"))
+    candidate = (F.when(~F.col("usable"), F.col("page"))
+                 .when(F.col("prev").isNull() & (F.col("page") > F.col("start_page")), F.col("start_page"))
+                 .when(F.col("prev").isNotNull() & (F.col("page") > F.col("prev") + 1), F.col("prev") + 1))
+    bounds = marked.agg(F.min(candidate).alias("first_stop"), F.max("page").alias("last_page"))
+    return bounds.select(F.least(F.col("first_stop"), F.col("last_page") + 1).alias("end_page"))
+
+
 def catalog_page_scan(pages: DataFrame, start_page: int | DataFrame = 1, limit: int | None = 500,
                       max_pages: int | None = None) -> DataFrame:
     """Records of consecutive usable pages from ``start_page``, in (page, pos) order.
@@ -91,12 +111,7 @@ def catalog_page_scan(pages: DataFrame, start_page: int | DataFrame = 1, limit:
         start = spark.range(1).select(F.lit(start_page).cast("int").alias("start_page"))
     state = (with_page_state(latest_fetches(pages)).crossJoin(start)
              .filter(F.col("page") >= F.col("start_page")))
-    usable = state.filter(F.col("reason").isNull()).select("page")
-    # The walk ends at the smallest page >= start that is not usable: either
-    # the start itself or the successor of a usable page.
-    candidates = (usable.select((F.col("page") + 1).alias("page"))
-                  .unionByName(start.select(F.col("start_page").alias("page"))))
-    end = candidates.join(usable, "page", "left_anti").agg(F.min("page").alias("end_page"))
+    end = walk_end(state.select("page", "start_page", F.col("reason").isNull().alias("usable")))
     walked = (state.filter(F.col("reason").isNull()).crossJoin(end)
               .filter(F.col("page") < F.col("end_page")))
     if max_pages is not None:
