@@ -135,3 +135,23 @@ def run_delta(before: DataFrame, after: DataFrame) -> DataFrame:
         .cast("double").alias("score_change"),
         _coverage("b").cast("double").alias("coverage_before"),
         _coverage("a").cast("double").alias("coverage_after"))
+
+
+def source_freshness(latest: DataFrame, now, stale_days: int = 7) -> DataFrame:
+    """Per price source: games answered, games whose latest answer is usable, and answer age.
+
+    ``latest`` is one row per (source, game) with the most recent landed
+    response (see ``latest_responses``).  Ages are whole hours from the
+    request time to ``now``; ``stale_games`` counts latest answers older than
+    ``stale_days``.  A source whose usable share drops or whose ages grow has
+    stopped answering.
+    """
+    now_col = F.lit(now).cast("timestamp_ntz")
+    age_hours = F.timestamp_diff("HOUR", F.col("requested_at"), now_col)
+    return latest.groupBy("source").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.count_if("ok").alias("usable_games"),
+        F.min("requested_at").alias("oldest_answer"),
+        F.max("requested_at").alias("newest_answer"),
+        F.avg(age_hours.cast("double")).alias("mean_age_hours"),
+        F.count_if(age_hours > F.lit(stale_days * 24)).alias("stale_games"))

@@ -109,6 +109,13 @@ def latest_responses(spark: SparkSession, folder: str) -> DataFrame:
     return S.latest_responses(t.search_responses, t.deal_responses, t.storefront_responses)
 
 
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How current each price source's latest answers are, at the jobs' time."""
+    t = _t(spark, folder)
+    latest = S.latest_responses(t.search_responses, t.deal_responses, t.storefront_responses)
+    return R.source_freshness(latest, DEFAULT_NOW, stale_days=7)
+
+
 def response_health(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return S.response_health(t.catalog_pages, t.search_responses, t.offer_responses, t.deal_responses,
