@@ -1,6 +1,6 @@
 """The JSON readers against direct Python readings of the same landed rows.
 
-Each reference here walks the rows one by one with the json module and
+Each expected reading here walks the rows one by one with the json module and
 states the reading rules plainly; the Spark operators must agree with it on
 the regular sample and on the odd tables.
 """
