@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..tables import read_table
-from . import decontamination, line_dedup, quality_rules, simhash, token_store
+from . import (decontamination, interpolated_lm, language_id, line_dedup, piece_transducer, quality_rules, simhash,
+               token_counts, token_store, warc)
 
 #: The vocabulary files, named in the folder that TOKENIZER_DIR gives.
 BYTE_BPE = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _tokenizer_file(name: str) -> str:
@@ -61,3 +63,43 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives, normalised and read back by offset."""
+    root = run_dir(spark, "warc")
+    archives = warc.write_archives(read_table(spark, folder, "pages"), f"{root}/streams", "2024-03-01T00:00:00Z")
+    index = warc.normalise_archives(archives, f"{root}/records")
+    return warc.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_id.fit_language_model(docs.where(~held_out))
+    found = language_id.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "language.lang_pred", "language.score")
+
+
+def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them gives the text back."""
+    with open(_tokenizer_file(PIECES), "rb") as file:
+        model = file.read()
+    pieces = piece_transducer.with_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
+    decoded = piece_transducer.with_decoded(pieces, model)
+    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+
+
+def greedy_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and greedy longest-match tokens of every document."""
+    counted = token_counts.with_token_counts(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                             _text_file(_tokenizer_file(BYTE_BPE)))
+    return counted.select("doc_id", "counted.n_bytes", "counted.n_tokens")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return interpolated_lm.score_documents(read_table(spark, folder, "documents"), held_out)
