@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -16,17 +16,47 @@ from pyspark.sql import functions as F
 
 from ..store import Store
 
-#: Units kept by one Python worker; beyond it the memo starts afresh, so memory stays bounded.
-MEMO_UNITS = 500_000
+#: Units a memo keeps before it starts afresh, so that a worker's memory stays bounded.
+MEMO_UNITS = 1_000_000
 
 #: Characters with the Unicode White_Space property.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_UNITS = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
-def blank_led_units(text: str) -> list[str]:
-    """Cut a text after every run of non-blank characters: ``"a  b "`` gives ``["a", "  b", " "]``."""
-    return _UNITS.findall(text)
+class UnitMemo:
+    """Results for the units of texts, each distinct unit worked out once per worker.
+
+    A unit is a run of blanks with the run of other characters behind it, so
+    ``"a  b "`` has the units ``"a"``, ``"  b"`` and ``" "``.  It serves
+    functions whose result for a text is that for its units in turn.
+    ``compute`` takes a list of distinct units.  Where every blank stands
+    alone, units are found by splitting at spaces, which is several times
+    faster; a unit may then hold other blanks inside.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable], blanks: str = WHITE_SPACE):
+        self.compute = compute
+        self.runs = re.compile(f"[{blanks}]*[^{blanks}]+|[{blanks}]+")
+        self.before_space = [blank + " " for blank in blanks]
+        self.whole: dict[str, object] = {}
+        self.behind_space: dict[str, object] = {}
+
+    def _found(self, memo: dict[str, object], units: list[str], lead: str) -> list:
+        if len(memo) > MEMO_UNITS:
+            memo.clear()
+        found = list(map(memo.get, units))
+        if None in found:
+            new = list({unit for unit, value in zip(units, found) if value is None})
+            memo.update(zip(new, self.compute([lead + unit for unit in new])))
+            found = list(map(memo.get, units))
+        return found
+
+    def values(self, text: str) -> list:
+        """The results for the units of ``text``, in order."""
+        if any(pair in text for pair in self.before_space):
+            return self._found(self.whole, self.runs.findall(text), "")
+        first, *rest = text.split(" ")
+        return (self._found(self.whole, [first], "") if first else []) + self._found(self.behind_space, rest, " ")
 
 
 @lru_cache(maxsize=1)

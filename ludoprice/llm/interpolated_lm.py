@@ -35,6 +35,8 @@ from .common import arrow_type, share_package, written
 #: Roles of documents: counted, left out while the weights are learned, and never learned from.
 COUNTED, DELETED, UNSEEN = 0, 1, 2
 DELETED_SHARE = 10
+#: Bytes of text that one chunk takes; a longer text has a chunk of its own.
+CHUNK_BYTES = 12 << 20
 #: Tokens of the corpus for each bucket that sums counts.
 BUCKET_TOKENS = 4_000_000
 EM_STEPS = 100
@@ -103,9 +105,12 @@ def pack_corpus(docs: DataFrame, role: Column, doc_id: str, text: str) -> DataFr
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for row in _chunk_rows(batch, number):
-                yield pa.RecordBatch.from_pylist([row], schema)
-            number += UNSEEN + 1
+            before = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0), np.int64))
+            starts = np.flatnonzero(np.diff(before // CHUNK_BYTES, prepend=-1))
+            for start, stop in zip(starts, [*starts[1:], len(batch)]):
+                for row in _chunk_rows(batch.slice(start, stop - start), number):
+                    yield pa.RecordBatch.from_pylist([row], schema)
+                number += UNSEEN + 1
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), role.alias("role"))
     return written(rows.mapInArrow(pack, CHUNKS), "lm_chunks")

@@ -17,6 +17,7 @@ nothing, and a pair that would merge otherwise has infinite cost.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import MEMO_UNITS, share_package, text_udf
+from .common import MEMO_UNITS, UnitMemo, share_package, text_udf
 
 BLANK = "▁"
 START = -1
@@ -60,11 +61,10 @@ class PieceTransducer:
                 self.trie[p.piece] = i
         known = [i for i in self.trie.values() if i is not None]
         self.spelling_cost = BYTES_PENALTY - min(self.scores[i] for i in known)
-        crossing = any(BLANK in self.pieces[i].lstrip(BLANK) for i in known)
-        #: Stretches that no piece reaches beyond can be encoded one by one.
-        self.units = re.compile(".+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.DOTALL)
+        #: Units can be encoded one by one unless some piece reaches from one into the next.
+        self.crossing = any(BLANK in self.pieces[i].lstrip(BLANK) for i in known)
         self.apart: dict[tuple[int, int], bool] = {}
-        self.memo: dict[str, bytes] = {}
+        self.memo = UnitMemo(lambda units: map(self._codes, units), blanks=" ")
         self.output = [p.replace(BLANK, " ").encode() for p in self.pieces]
         for i, p in enumerate(proto.pieces):
             if p.type == kinds.CONTROL:
@@ -73,9 +73,11 @@ class PieceTransducer:
             self.output[i] = bytes([byte])
 
     def normalise(self, text: str) -> str:
+        """The text as the model reads it, with spaces still in place of ``▁``, which means the same."""
+        text = text.replace(BLANK, " ")
         if self.collapse:
             text = re.sub(" +", " ", text.strip(" "))
-        return (" " + text if self.prefix and text else text).replace(" ", BLANK)
+        return " " + text if self.prefix and text else text
 
     def _merged(self, text: str) -> list[str]:
         """Byte-pair merging of a short string, best score first and leftmost among equals."""
@@ -128,17 +130,13 @@ class PieceTransducer:
             at = start
         return ids[::-1]
 
+    def _codes(self, text: str) -> bytes:
+        return array("i", self.shortest_path(text.replace(" ", BLANK))).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
         """The piece ids of a text; none for an empty text."""
-        memo, codes = self.memo, []
-        if len(memo) > MEMO_UNITS:
-            memo.clear()
-        for unit in self.units.findall(self.normalise(text)):
-            code = memo.get(unit)
-            if code is None:
-                code = memo[unit] = np.array(self.shortest_path(unit), "<i4").tobytes()
-            codes.append(code)
-        return np.frombuffer(b"".join(codes), "<i4")
+        text = self.normalise(text)
+        return np.frombuffer(self._codes(text) if self.crossing else b"".join(self.memo.values(text)), np.int32)
 
     def decode(self, ids) -> str:
         """The text of piece ids: pieces and bytes joined, without the blank put in front."""

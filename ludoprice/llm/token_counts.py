@@ -15,7 +15,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import MEMO_UNITS, blank_led_units, text_udf
+from .common import UnitMemo, text_udf
 
 ROOT = 0
 
@@ -82,8 +82,9 @@ def byte_level_pieces(tokenizer_json: str) -> list[bytes]:
 
 
 @lru_cache(maxsize=2)
-def _counter(tokenizer_json: str) -> tuple[LongestMatchCounter, dict[str, int]]:
-    return LongestMatchCounter(byte_level_pieces(tokenizer_json)), {}
+def _counts(tokenizer_json: str) -> UnitMemo:
+    counter = LongestMatchCounter(byte_level_pieces(tokenizer_json))
+    return UnitMemo(lambda units: (counter.count(unit.encode()) for unit in units))
 
 
 def with_token_counts(docs: DataFrame, tokenizer_json: str, text: str = "text", into: str = "counted") -> DataFrame:
@@ -95,19 +96,7 @@ def with_token_counts(docs: DataFrame, tokenizer_json: str, text: str = "text",
     ``into`` is replaced.
     """
     def make():
-        counter, memo = _counter(tokenizer_json)
-
-        def one(body: bytes) -> tuple[int, int]:
-            if len(memo) > MEMO_UNITS:
-                memo.clear()
-            total = 0
-            for unit in blank_led_units(body.decode("utf-8", "replace")):
-                count = memo.get(unit)
-                if count is None:
-                    count = memo[unit] = counter.count(unit.encode())
-                total += count
-            return len(body), total
-
-        return one
+        counts = _counts(tokenizer_json)
+        return lambda body: (len(body), sum(counts.values(body.decode("utf-8", "replace"))))
 
     return docs.withColumn(into, text_udf("n_bytes long, n_tokens long", make)(F.col(text)))

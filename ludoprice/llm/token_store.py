@@ -9,6 +9,7 @@ code: about ``2 + log2(average length)`` bits per document instead of 64.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .common import MEMO_UNITS, arrow_type, blank_led_units, share_package
+from .common import UnitMemo, arrow_type, share_package
 
 #: A block is closed once it holds this many ids; a longer document fills a block of its own.
 BLOCK_IDS = 1 << 20
@@ -81,7 +82,7 @@ class UnitEncoder:
 
     The split pattern of such a tokenizer never joins a non-blank character to
     a blank behind it, so the ids of a text are those of its units in turn
-    (``blank_led_units``).  Other tokenizers get whole texts.
+    (see ``UnitMemo``).  Other tokenizers get whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -92,22 +93,15 @@ class UnitEncoder:
         split = type(self.tokenizer.pre_tokenizer).__name__
         self.by_unit = split == "ByteLevel" and self.tokenizer.normalizer is None and \
             not self.tokenizer.pre_tokenizer.add_prefix_space and self.tokenizer.pre_tokenizer.use_regex
-        self.memo: dict[str, bytes] = {}
+        self.memo = UnitMemo(self._codes)
+
+    def _codes(self, texts: list[str]) -> Iterator[bytes]:
+        for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+            yield array("I", code.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        units = blank_led_units(text) if self.by_unit else [text] if text else []
-        memo = self.memo
-        if new := list(set(units).difference(memo)):
-            if len(memo) + len(new) > MEMO_UNITS:
-                memo.clear()
-                new = list(set(units))
-            for unit, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                memo[unit] = np.array(code.ids, "<u4").tobytes()
-        ids = b"".join(map(memo.__getitem__, units))
-        if not self.by_unit:
-            memo.clear()
-        return ids
+        """The ids of a text as unsigned 32-bit integers."""
+        return b"".join(self.memo.values(text) if self.by_unit else self._codes([text]))
 
 
 @lru_cache(maxsize=2)
