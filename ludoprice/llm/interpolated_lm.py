@@ -36,7 +36,7 @@ from .common import arrow_type, share_package, written
 COUNTED, DELETED, UNSEEN = 0, 1, 2
 DELETED_SHARE = 10
 #: Bytes of text that one chunk takes; a longer text has a chunk of its own.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
 #: Tokens of the corpus for each bucket that sums counts.
 BUCKET_TOKENS = 4_000_000
 EM_STEPS = 100
@@ -120,19 +120,18 @@ class Chunk:
     """The tokens of a chunk and its distinct words and pairs, in hash order."""
 
     def __init__(self, tokens: bytes, words: bytes):
-        self.tokens = unpacked(tokens, "<u4")
         hashes = np.frombuffer(words, np.uint64)
         order = np.argsort(hashes)
-        self.words, place = hashes[order], np.empty(len(order), np.int64)
+        self.words, place = hashes[order], np.empty(len(order), np.int32)
         place[order] = np.arange(len(order))
         #: For each token, where its word stands in ``words``, and likewise its pair in ``pairs``.
-        self.word_at = place[self.tokens]
+        self.word_at = place[unpacked(tokens, "<u4")]
         before = np.empty_like(self.word_at)
         before[1:] = self.word_at[:-1]
         before[:1] = np.searchsorted(self.words, END)
         self.before_at = before
-        pairs = pair_hashes(self.words[before], self.words[self.word_at])
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
+        self.pairs, place = np.unique(pair_hashes(self.words[before], self.words[self.word_at]), return_inverse=True)
+        self.pair_at = place.astype(np.int32)
 
     def grams(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Kind, hashes and counts of the distinct words and of the distinct pairs."""
