@@ -47,9 +47,8 @@ def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     pieces = piece_transducer.with_pieces(docs.select("doc_id", "source", "lang", "text"), model)
-    decoded = piece_transducer.with_decoded(pieces, model)
-    return decoded.select("doc_id", "source", "lang", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return pieces.select("doc_id", "source", "lang", F.size("pieces.ids").cast("long").alias("n_pieces"),
+                         F.col("pieces.ids").alias("pieces"), "pieces.restored")
 
 
 STAGES = [

@@ -30,6 +30,7 @@ from .common import MEMO_UNITS, UnitMemo, share_package, text_udf
 
 BLANK = "▁"
 START = -1
+NEVER = float("inf")
 #: Cost of spelling a character in bytes, above that of the rarest piece, in unigram models.
 BYTES_PENALTY = 10.0
 
@@ -64,6 +65,7 @@ class PieceTransducer:
         #: Units can be encoded one by one unless some piece reaches from one into the next.
         self.crossing = any(BLANK in self.pieces[i].lstrip(BLANK) for i in known)
         self.apart: dict[tuple[int, int], bool] = {}
+        self.history: dict[int, list[tuple[float, str, str]]] = {}
         self.memo = UnitMemo(lambda units: map(self._codes, units), blanks=" ")
         self.output = [p.replace(BLANK, " ").encode() for p in self.pieces]
         for i, p in enumerate(proto.pieces):
@@ -79,56 +81,118 @@ class PieceTransducer:
             text = re.sub(" +", " ", text.strip(" "))
         return " " + text if self.prefix and text else text
 
-    def _merged(self, text: str) -> list[str]:
-        """Byte-pair merging of a short string, best score first and leftmost among equals."""
-        parts = list(text)
+    def _merges(self, piece: int) -> list[tuple[float, str, str]]:
+        """How byte-pair merging builds a piece from its characters: best score first, leftmost among equals.
+
+        Each step has its rank (lower merges first) and the first and last
+        part after it, starting with the single characters.  A piece that
+        merging never builds ends in a step of rank infinity.
+        """
+        steps = self.history.get(piece)
+        if steps is None:
+            parts = list(self.pieces[piece])
+            steps = self.history[piece] = [(0.0, parts[0], parts[-1])]
+            while len(parts) > 1:
+                rank, k = min((self.rank(parts[k] + parts[k + 1]), k) for k in range(len(parts) - 1))
+                if rank < NEVER:
+                    parts[k:k + 2] = [parts[k] + parts[k + 1]]
+                steps.append((rank, parts[0], parts[-1]))
+                if rank == NEVER:
+                    break
+        return steps
+
+    def rank(self, text: str) -> float:
+        """When two parts merge that make up ``text``."""
+        piece = self.trie.get(text)
+        return NEVER if piece is None else -self.scores[piece]
+
+    def _stay_apart(self, before: int, piece: int) -> bool:
+        """Replays how both pieces are built, to see whether a merge across their border would come first."""
+        left, right = self._merges(before), self._merges(piece)
+        if left[-1][0] == NEVER or right[-1][0] == NEVER:
+            return False
+        i = j = 0
         while True:
-            ranked = [(-self.scores[i], k) for k in range(len(parts) - 1)
-                      if (i := self.trie.get(parts[k] + parts[k + 1])) is not None]
-            if not ranked:
-                return parts
-            k = min(ranked)[1]
-            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            across = self.rank(left[i][2] + right[j][1])
+            next_left = left[i + 1][0] if i + 1 < len(left) else NEVER
+            next_right = right[j + 1][0] if j + 1 < len(right) else NEVER
+            if across < next_left and across <= next_right:
+                return False
+            if next_left == next_right == NEVER:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
 
     def follows(self, before: int, piece: int) -> bool:
-        """Whether the pair has finite cost."""
-        if not self.by_rank or before < 0:
-            return True
-        found = self.apart.get((before, piece))
-        if found is None:
-            if len(self.apart) > 2 * MEMO_UNITS:
-                self.apart.clear()
-            pair = [self.pieces[before], self.pieces[piece]]
-            found = self.apart[before, piece] = self._merged("".join(pair)) == pair
+        """Whether the pair has finite cost in a byte-pair model."""
+        if len(self.apart) > 2 * MEMO_UNITS:
+            self.apart.clear()
+        found = self.apart[before, piece] = self._stay_apart(before, piece)
         return found
 
-    def shortest_path(self, text: str) -> list[int]:
-        """The ids along the least-cost path of a normalised text."""
-        trie, size = self.trie, len(text)
-        best: list[tuple[float, int, int] | None] = [None] * (size + 1)
-        best[0] = (0.0, START, 0)
-        for at in range(size):
-            if best[at] is None:
-                continue
-            cost, before, _ = best[at]
-            for end in range(at + 1, size + 1):
-                piece = trie.get(text[at:end], START)
-                if piece == START:
-                    break
-                if piece is not None and self.follows(before, piece):
-                    total = cost if self.by_rank else cost - self.scores[piece]
-                    if best[end] is None or total < best[end][0]:
-                        best[end] = (total, piece, at)
-            if trie.get(text[at]) is None:
-                total = cost + self.spelling_cost
-                if best[at + 1] is None or total < best[at + 1][0]:
-                    best[at + 1] = (total, START, at)
-        ids, at = [], size
+    def _arcs(self, text: str, at: int) -> list[tuple[int, int]]:
+        """End and piece of every arc that starts at a position, shortest first; ``START`` spells a character in bytes."""
+        trie, found = self.trie, []
+        for end in range(at + 1, len(text) + 1):
+            piece = trie.get(text[at:end], START)
+            if piece == START:
+                break
+            if piece is not None:
+                found.append((end, piece))
+        if not found or found[0][0] > at + 1:
+            found.insert(0, (at + 1, START))
+        return found
+
+    def _least_cost_path(self, text: str) -> list[tuple[int, int]]:
+        """Ends and pieces along the path with the smallest sum of costs."""
+        best: list[tuple[float, int, int] | None] = [(0.0, START, 0)] + [None] * len(text)
+        for at in range(len(text)):
+            cost = best[at][0]
+            for end, piece in self._arcs(text, at):
+                total = cost + (self.spelling_cost if piece == START else -self.scores[piece])
+                if best[end] is None or total < best[end][0]:
+                    best[end] = (total, piece, at)
+        path, at = [], len(text)
         while at:
             _, piece, start = best[at]
-            ids += [piece] if piece != START else [self.byte_ids[b] for b in reversed(text[start:at].encode())]
+            path.append((at, piece))
             at = start
-        return ids[::-1]
+        return path[::-1]
+
+    def _finite_path(self, text: str) -> list[tuple[int, int]]:
+        """The one path of finite cost through a lattice whose pairs cost nothing or infinity.
+
+        Longer pieces are tried first.  Whatever path of finite cost leads to a
+        position is the encoding of the text up to there, so no position is
+        reached twice and the search takes linear time.
+        """
+        apart, size = self.apart, len(text)
+        path, choices, before = [], [self._arcs(text, 0)], START
+        while not path or path[-1][0] < size:
+            while choices[-1]:
+                end, piece = choices[-1].pop()
+                if before != START and piece != START:
+                    known = apart.get((before, piece))
+                    if not (self.follows(before, piece) if known is None else known):
+                        continue
+                path.append((end, piece))
+                choices.append(self._arcs(text, end) if end < size else [])
+                break
+            else:
+                choices.pop()
+                path.pop()
+            before = path[-1][1] if path else START
+        return path
+
+    def shortest_path(self, text: str) -> list[int]:
+        """The ids along the shortest path of a normalised text that is not empty."""
+        ids, at = [], 0
+        for end, piece in self._finite_path(text) if self.by_rank else self._least_cost_path(text):
+            ids += [piece] if piece != START else [self.byte_ids[b] for b in text[at:end].encode()]
+            at = end
+        return ids
 
     def _codes(self, text: str) -> bytes:
         return array("i", self.shortest_path(text.replace(" ", BLANK))).tobytes()
@@ -136,6 +200,8 @@ class PieceTransducer:
     def encode(self, text: str) -> np.ndarray:
         """The piece ids of a text; none for an empty text."""
         text = self.normalise(text)
+        if not text:
+            return np.zeros(0, np.int32)
         return np.frombuffer(self._codes(text) if self.crossing else b"".join(self.memo.values(text)), np.int32)
 
     def decode(self, ids) -> str:
@@ -151,18 +217,26 @@ def transducer(model: bytes) -> PieceTransducer:
 
 
 def with_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces") -> DataFrame:
-    """Add ``into``, the piece ids of each text: an empty array for null and empty texts.
+    """Add ``into``: ``ids``, the piece ids of each text, and ``restored``, whether they decode to it.
 
-    A column already named ``into`` is replaced.
+    Null and empty texts have an empty array.  Only texts that hold ``▁``, or
+    blanks that the model collapses, are not restored.  A column already named
+    ``into`` is replaced.
     """
     def make():
-        encode = transducer(model).encode
-        return lambda body: (encode(body.decode("utf-8", "replace")),)
+        fst = transducer(model)
+
+        def one(body: bytes) -> tuple[np.ndarray, bool]:
+            source = body.decode("utf-8", "replace")
+            ids = fst.encode(source)
+            return ids, fst.decode(ids.tolist()) == source
+
+        return one
 
-    return docs.withColumn(into, text_udf("ids array<int>", make)(F.col(text))["ids"])
+    return docs.withColumn(into, text_udf("ids array<int>, restored boolean", make)(F.col(text)))
 
 
-def with_decoded(docs: DataFrame, model: bytes, pieces: str = "pieces", into: str = "decoded") -> DataFrame:
+def with_decoded(docs: DataFrame, model: bytes, ids: str = "pieces.ids", into: str = "decoded") -> DataFrame:
     """Add ``into``, the text that piece ids stand for; null where they are null.
 
     Decoding gives back the encoded text, except that ``▁`` comes back as a
@@ -171,8 +245,8 @@ def with_decoded(docs: DataFrame, model: bytes, pieces: str = "pieces", into: st
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decode = transducer(model).decode
         for batch in batches:
-            yield pa.array([decode(ids.values.to_pylist()) if ids.is_valid else None for ids in batch], pa.string())
+            yield pa.array([decode(row.values.to_pylist()) if row.is_valid else None for row in batch], pa.string())
 
     share_package()
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return docs.withColumn(into, F.arrow_udf(run, "string").asNondeterministic()(F.col(pieces)))
+    return docs.withColumn(into, F.arrow_udf(run, "string").asNondeterministic()(F.col(ids)))

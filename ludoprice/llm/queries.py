@@ -87,9 +87,8 @@ def encoded_pieces(spark: SparkSession, folder: str) -> DataFrame:
     with open(_tokenizer_file(PIECES), "rb") as file:
         model = file.read()
     pieces = piece_transducer.with_pieces(read_table(spark, folder, "documents").select("doc_id", "text"), model)
-    decoded = piece_transducer.with_decoded(pieces, model)
-    return decoded.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return pieces.select("doc_id", F.size("pieces.ids").cast("long").alias("n_pieces"),
+                         F.col("pieces.ids").alias("pieces"), "pieces.restored")
 
 
 def greedy_token_counts(spark: SparkSession, folder: str) -> DataFrame:

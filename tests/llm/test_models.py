@@ -54,8 +54,8 @@ def test_byte_pair_encoding_equals_the_library(documents, odd_texts, stored_text
     texts = odd_texts + ["a   b", "</s> <0x0A>", "日本語 text"] + stored_texts
     pieces = piece_transducer.with_pieces(documents(texts), model)
     rows = piece_transducer.with_decoded(pieces, model).orderBy("doc_id").collect()
-    assert [r.pieces for r in rows] == [library.encode(t or "") for t in texts]
-    assert [r.decoded for r in rows] == [t or "" for t in texts]
+    assert [r.pieces.ids for r in rows] == [library.encode(t or "") for t in texts]
+    assert [r.decoded for r in rows] == [t or "" for t in texts] and all(r.pieces.restored for r in rows)
 
 
 def test_unigram_encoding_equals_the_library():
