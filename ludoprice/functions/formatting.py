@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,13 +13,19 @@ REDIRECT_URL_TEMPLATE = "https://www.cheapshark.com/redirect?dealID="
 SEARCH_URL_TEMPLATE = "https://www.dlcompare.com/search?q="
 
 
+def naive_time(value: datetime) -> Column:
+    """A naive time as TIMESTAMP_NTZ, the same whatever the time zones of Python and of the session."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def euro_label(amount: Column) -> Column:
     """Amount rounded half-up to two decimals followed by the euro sign.
 
     The amount is converted to decimal before rounding, so 2.675 gives
-    ``2.68€`` rather than the binary-double rounding ``2.67€``.  NULL stays NULL.
+    ``2.68€`` rather than the binary-double rounding ``2.67€``.  NULL and amounts
+    too large for a price stay NULL.
     """
-    rounded = F.round(amount.cast("string").cast("decimal(38,10)"), 2).cast("decimal(38,2)")
+    rounded = F.round(amount.cast("string").try_cast("decimal(38,10)"), 2).cast("decimal(38,2)")
     return F.concat(rounded.cast("string"), F.lit("€"))
 
 

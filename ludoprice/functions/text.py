@@ -36,7 +36,7 @@ LIGHT_EDITION_WORDS = ["goty", "ultimate", "deluxe", "premium", "collector"]
 LIGHT_VERSION_WORDS = ["edition", "remaster", "hd"]
 
 # Regex fragments for the steps that are patterns rather than words.
-VERSION_NUMBER = r"v\p{Nd}+\.\p{Nd}+|version\s+\p{Nd}+"
+VERSION_NUMBER = r"v\p{Nd}+\.\p{Nd}+"
 YEAR_IN_PARENS = r"\(\p{Nd}{4}\)"
 
 

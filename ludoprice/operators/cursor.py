@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_NOW
+from ..functions.formatting import naive_time
 from ..sources.catalog import catalog_page_scan
 
 PAGE_SIZE = 40
@@ -62,7 +63,7 @@ def advance_cursor(cursor: DataFrame, batch: DataFrame, now: datetime = DEFAULT_
     totals = old.agg(F.coalesce(F.max("total_games_extracted"), F.lit(0)).alias("_old_total"))
     moved = stats.filter(F.col("_n") > 0).crossJoin(totals).select(
         F.lit(1).alias("id"), F.col("_page").cast("int").alias("last_page"),
-        F.lit(now).cast("timestamp_ntz").alias("last_extraction"),
+        naive_time(now).alias("last_extraction"),
         (F.col("_old_total") + F.col("_n")).cast("int").alias("total_games_extracted"))
     unchanged = old.crossJoin(stats.filter(F.col("_n") == 0).select()).select(*old.columns)
     return moved.unionByName(unchanged)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import DEFAULT_NOW
+from ..functions.formatting import naive_time
 
 GAME_VALUE_COLUMNS = ["title", "release_date", "genres", "platforms", "rating", "critic_score", "last_update"]
 GAME_PARTIAL_UPDATES = ["title", "last_update"]
@@ -113,7 +114,7 @@ def touch_rows(games: DataFrame, keys: DataFrame, now: datetime = DEFAULT_NOW) -
     hits = keys.select("game_id").distinct().withColumn("_touched", F.lit(True))
     joined = games.join(hits, "game_id", "left")
     return joined.select(*[
-        (F.when(F.col("_touched").isNotNull(), F.lit(now).cast("timestamp_ntz")).otherwise(F.col(c))
+        (F.when(F.col("_touched").isNotNull(), naive_time(now)).otherwise(F.col(c))
          if c == "last_update" else F.col(c)).alias(c)
         for c in games.columns])
 

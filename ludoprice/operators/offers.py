@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_NOW
 from ..functions import json as J
 from ..functions.formatting import (PRODUCT_URL_TEMPLATE, REDIRECT_URL_TEMPLATE, dollar_label, euro_label,
-                                    listing_url)
+                                    listing_url, naive_time)
 from ..sources.responses import (AGGREGATOR, DEAL_SITE, DEFAULT_AGGREGATOR_SHOP, STOREFRONT, aggregator_offers,
                                  deal_site_offers, latest_rows, search_groups, storefront_details)
 from .matching import ROUND_PLACES, with_best_match, with_candidates
@@ -111,6 +111,11 @@ def _hit_zero(search: DataFrame) -> DataFrame:
     return groups.withColumn("hit0", F.try_element_at(F.col("hits"), F.lit(1)))
 
 
+def hit_keys(search: DataFrame) -> DataFrame:
+    """``plain``: the listing keys of the first hits of every game's latest ok search."""
+    return _hit_zero(search).select(F.col("hit0.id").alias("plain")).where("plain is not null").distinct()
+
+
 def gated_best_price(games: DataFrame, search: DataFrame, offer_responses: DataFrame,
                      gate: float = AGGREGATOR_GATE, default_shop: str = DEFAULT_AGGREGATOR_SHOP) -> DataFrame:
     """Aggregator quote per game when its first search hit really matches the title.
@@ -194,7 +199,7 @@ def price_records(batch: DataFrame, quotes: DataFrame, now: datetime = DEFAULT_N
     q = quotes.select("game_id", "price_label", "shop", "url", "similarity_score")
     return batch.select("game_id", "title").join(q, "game_id", "left").select(
         "game_id", "title", F.lit("PC").alias("platform"), "price_label", "shop", "url",
-        F.lit(now).cast("timestamp_ntz").alias("last_update"),
+        naive_time(now).alias("last_update"),
         F.coalesce(F.col("similarity_score").cast("double"), F.lit(0.0)).alias("similarity_score"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_NOW
+from ..functions.formatting import naive_time
 
 
 def stale_games(games: DataFrame, now: datetime = DEFAULT_NOW, days: int = 30,
@@ -18,7 +19,7 @@ def stale_games(games: DataFrame, now: datetime = DEFAULT_NOW, days: int = 30,
     ordered limit plans as a top-k (no global sort).
     """
     cutoff = now - timedelta(days=days)
-    rows = (games.filter(F.col("last_update") < F.lit(cutoff).cast("timestamp_ntz"))
+    rows = (games.filter(F.col("last_update") < naive_time(cutoff))
             .select("game_id", "title", "last_update"))
     if limit is None:
         return rows

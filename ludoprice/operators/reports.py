@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.formatting import format_timestamp
+from ..functions.formatting import format_timestamp, naive_time
 
 HIGH = 0.8
 MEDIUM = 0.6
@@ -146,7 +146,7 @@ def source_freshness(latest: DataFrame, now, stale_days: int = 7) -> DataFrame:
     ``stale_days``.  A source whose usable share drops or whose ages grow has
     stopped answering.
     """
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = naive_time(now)
     age_hours = F.timestamp_diff("HOUR", F.col("requested_at"), now_col)
     return latest.groupBy("source").agg(
         F.count(F.lit(1)).alias("games"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import DEFAULT_NOW
+from ..functions.formatting import naive_time
 from ..operators import cursor as CUR
 from ..operators import merge as W
 from ..operators import offers as O
@@ -73,10 +74,39 @@ def sequential_ingest(pages: DataFrame, games: DataFrame, cursor: DataFrame, pri
     return out
 
 
-def _gated_records(games: DataFrame, prices: DataFrame, search: DataFrame, offers: DataFrame,
-                   max_games: int | None, now: datetime) -> DataFrame:
-    batch = Q.work_batch(games, prices, max_games)
-    return O.price_records(batch, O.gated_best_price(games, search, offers), now)
+def _of_batch(batch: DataFrame, responses: DataFrame, store: Store, name: str) -> DataFrame:
+    """The responses about games of the batch, written so that no other body is ever parsed.
+
+    Spark moves filters on parsed bodies below a join; a written table stops them.
+    """
+    wanted = responses.join(batch.select("game_id").distinct(), "game_id", "left_semi")
+    return store.write(name, wanted.select(*responses.columns))
+
+
+def _batch_searches_and_offers(batch: DataFrame, search: DataFrame, offers: DataFrame,
+                               store: Store) -> tuple[DataFrame, DataFrame]:
+    """The batch's aggregator searches, and the price lists of their first hits."""
+    searches = _of_batch(batch, search, store, "batch_searches")
+    wanted = offers.join(O.hit_keys(searches), "plain", "left_semi")
+    return searches, store.write("batch_offers", wanted.select(*offers.columns))
+
+
+def gated_records(games: DataFrame, prices: DataFrame, search: DataFrame, offers: DataFrame, store: Store,
+                  max_games: int | None = 50, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Price records of the work batch from the aggregator, where the listing's title matches the game's."""
+    batch = store.write("work_batch", Q.work_batch(games, prices, max_games))
+    searches, lists = _batch_searches_and_offers(batch, search, offers, store)
+    titled = games.join(batch.select("game_id").distinct(), "game_id", "left_semi")
+    return O.price_records(batch, O.gated_best_price(titled, searches, lists), now)
+
+
+def cascade_records(games: DataFrame, prices: DataFrame, search: DataFrame, offers: DataFrame, deals: DataFrame,
+                    store: Store, max_games: int | None = 50, now: datetime = DEFAULT_NOW) -> DataFrame:
+    """Price records of the work batch from the first source that answers: aggregator, then deal site."""
+    batch = store.write("work_batch", Q.work_batch(games, prices, max_games))
+    searches, lists = _batch_searches_and_offers(batch, search, offers, store)
+    own_deals = _of_batch(batch, deals, store, "batch_deals")
+    return O.source_cascade(batch, [O.aggregator_first_hit(searches, lists), O.deal_site_first_hit(own_deals)], now)
 
 
 def incremental_refresh(pages: DataFrame, games: DataFrame, prices: DataFrame, cursor: DataFrame,
@@ -92,19 +122,21 @@ def incremental_refresh(pages: DataFrame, games: DataFrame, prices: DataFrame, c
     keys = store.write("stale_keys", stale.select("game_id").distinct())
     touched_games = W.touch_rows(games, keys, now)
     touched = games.join(keys, "game_id", "left_semi").agg(F.count(F.lit(1)).alias("touched"))
-    # The limit is rounded up to whole pages, so no record of a page that was
-    # read is cut off while the cursor moves past it.
-    whole = CUR.whole_pages(limit, PAGE_SIZE) * PAGE_SIZE
-    scan = store.write("scan", CUR.union_page_batches(pages, cursor, whole, PAGE_SIZE))
+    # The limit is rounded up to whole pages and every record of a page is kept,
+    # however many it holds, because the cursor moves past it.
+    scan = store.write("scan", CUR.scan_after_cursor(pages, cursor, limit=None,
+                                                     max_pages=CUR.whole_pages(limit, PAGE_SIZE)))
     batch = store.write("batch", C.parse_scan_lenient(scan, now))
     out = {"games": store.write("games", W.upsert_games_partial(touched_games, batch, ["page", "pos"]))}
     counts = store.write("upsert_counts", W.upsert_counts(touched_games, batch))
     out["cursor"] = store.write("cursor", CUR.advance_cursor(cursor, scan, now))
-    ingested = scan.agg(F.count(F.lit(1)).alias("ingested"))
-    changes = store.write("changes", touched.crossJoin(ingested))
-    records = store.write("price_records", _gated_records(out["games"], prices, search, offers, max_games, now)
-                          .crossJoin(changes.filter((F.col("touched") > 0) | (F.col("ingested") > 0)).select()))
-    if _one_value(changes.select(((F.col("touched") > 0) | (F.col("ingested") > 0)).alias("ran")), "ran"):
+    read = scan.agg(F.count(F.lit(1)).alias("read"))
+    ingested = batch.agg(F.count(F.lit(1)).alias("ingested"))
+    changes = store.write("changes", touched.crossJoin(read).crossJoin(ingested))
+    changed = (F.col("touched") > 0) | (F.col("read") > 0)
+    records = store.write("price_records", gated_records(out["games"], prices, search, offers, store, max_games, now)
+                          .crossJoin(changes.filter(changed).select()))
+    if _one_value(changes.select(changed.alias("ran")), "ran"):
         out["prices"] = store.write("prices", W.upsert_prices(prices, records, ["game_id"]))
     last_page = CUR.cursor_page(out["cursor"], 0)
     found = records.agg(F.count(F.lit(1)).alias("priced"),
@@ -117,11 +149,12 @@ def incremental_refresh(pages: DataFrame, games: DataFrame, prices: DataFrame, c
 
 def ingest_price_report(pages: DataFrame, games: DataFrame, prices: DataFrame, cursor: DataFrame,
                         search: DataFrame, offers: DataFrame, store: Store, now: datetime = DEFAULT_NOW,
-                        limit: int = 50, max_games: int = 15) -> dict[str, DataFrame]:
+                        limit: int = 50, max_games: int = 15, history: Store | None = None) -> dict[str, DataFrame]:
     """Snapshot statistics, ingest the next whole pages, price a small batch, report the change.
 
-    The report row (batch quality plus the change against the snapshot) is
-    appended to the ``run_history`` table.
+    The report is one row: batch quality and the change against the snapshot.
+    It is also added, with its time, to ``run_history`` in ``history``, a store
+    that all runs share; without one, the history stays with this run.
     """
     before = store.write("stats_before", R.catalog_stats(games, prices))
     scan = store.write("scan", CUR.scan_after_cursor(pages, cursor, limit=None,
@@ -130,12 +163,12 @@ def ingest_price_report(pages: DataFrame, games: DataFrame, prices: DataFrame, c
     out = {"games": store.write("games", W.upsert_games_partial(games, batch, ["page", "pos"]))}
     out["cursor"] = store.write("cursor", CUR.advance_cursor(cursor, scan, now))
     records = store.write("price_records",
-                          _gated_records(out["games"], prices, search, offers, max_games, now))
+                          gated_records(out["games"], prices, search, offers, store, max_games, now))
     out["prices"] = store.write("prices", W.upsert_prices(prices, records, ["game_id"]))
     after = store.write("stats_after", R.catalog_stats(out["games"], out["prices"]))
     report = R.priced_batch_quality(records).crossJoin(R.run_delta(before, after))
-    out["report"] = store.append("run_history", report.withColumn("run_at", F.lit(now).cast("timestamp_ntz")))
-    out["report"] = out["report"].drop("run_at")
+    out["report"] = store.write("report", report)
+    out["history"] = (history or store).append("run_history", out["report"].withColumn("run_at", naive_time(now)))
     return out
 
 
@@ -145,7 +178,7 @@ def prices_only_refresh(games: DataFrame, prices: DataFrame, search: DataFrame,
 
     Misses are stored too (NULL price, score 0.0), so they leave the queue.
     """
-    records = store.write("price_records", _gated_records(games, prices, search, offers, max_games, now))
+    records = store.write("price_records", gated_records(games, prices, search, offers, store, max_games, now))
     out = {"prices": store.write("prices", W.upsert_prices(prices, records, ["game_id"]))}
     out["batch_quality"] = store.write("batch_quality", R.batch_quality(records))
     return out
@@ -154,8 +187,8 @@ def prices_only_refresh(games: DataFrame, prices: DataFrame, search: DataFrame,
 def storefront_pricing(games: DataFrame, prices: DataFrame, storefront: DataFrame, store: Store,
                        now: datetime = DEFAULT_NOW, max_games: int = 50) -> dict[str, DataFrame]:
     """Price the work batch from the storefront's first search hit alone."""
-    batch = Q.work_batch(games, prices, max_games)
-    quotes = O.storefront_first_hit(storefront)
+    batch = store.write("work_batch", Q.work_batch(games, prices, max_games))
+    quotes = O.storefront_first_hit(_of_batch(batch, storefront, store, "batch_storefront"))
     records = store.write("price_records", O.price_records(batch, quotes, now))
     out = {"prices": store.write("prices", W.upsert_prices(prices, records, ["game_id"]))}
     out["batch_quality"] = store.write("batch_quality", R.batch_quality(records))
@@ -166,9 +199,7 @@ def multi_source_pricing(games: DataFrame, prices: DataFrame, search: DataFrame,
                          deals: DataFrame, store: Store, now: datetime = DEFAULT_NOW,
                          max_games: int = 50) -> dict[str, DataFrame]:
     """Price the work batch through the cascade: aggregator first, deal site second."""
-    batch = Q.work_batch(games, prices, max_games)
-    records = store.write("price_records", O.source_cascade(
-        batch, [O.aggregator_first_hit(search, offers), O.deal_site_first_hit(deals)], now))
+    records = store.write("price_records", cascade_records(games, prices, search, offers, deals, store, max_games, now))
     out = {"prices": store.write("prices", W.upsert_prices(prices, records, ["game_id"]))}
     out["tier_counts"] = store.write("tier_counts", R.tier_counts(records))
     return out

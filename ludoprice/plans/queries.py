@@ -275,9 +275,8 @@ def store_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cascade_records(t: Tables, max_games: int | None = 50) -> DataFrame:
-    batch = Q.work_batch(t.game_rows, t.price_rows, max_games)
-    return O.source_cascade(batch, [O.aggregator_first_hit(t.search_responses, t.offer_responses),
-                                    O.deal_site_first_hit(t.deal_responses)], DEFAULT_NOW)
+    return JOB.cascade_records(t.game_rows, t.price_rows, t.search_responses, t.offer_responses, t.deal_responses,
+                               Store.for_run(t.spark, "pricing"), max_games)
 
 
 def source_cascade(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,9 +284,8 @@ def source_cascade(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gated_records(t: Tables, max_games: int | None = 50) -> DataFrame:
-    batch = Q.work_batch(t.game_rows, t.price_rows, max_games)
-    return O.price_records(batch, O.gated_best_price(t.game_rows, t.search_responses, t.offer_responses),
-                           DEFAULT_NOW)
+    return JOB.gated_records(t.game_rows, t.price_rows, t.search_responses, t.offer_responses,
+                             Store.for_run(t.spark, "pricing"), max_games)
 
 
 def price_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,7 +402,8 @@ def _ingest_price_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     out = JOB.ingest_price_report(t.catalog_pages, t.game_rows, t.price_rows, t.ingest_cursor,
                                   t.search_responses, t.offer_responses,
-                                  Store.for_run(spark, "ingest_price_report"), DEFAULT_NOW)
+                                  Store.for_run(spark, "ingest_price_report"), DEFAULT_NOW,
+                                  history=Store.shared(spark, "ingest_price_report"))
     return out["report"]
 
 

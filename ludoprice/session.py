@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,21 +65,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
     removes what another run wrote.
     """
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for checks made with the local file system."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked through Hadoop so any file system works."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-def ensure_dir(path: str) -> None:
-    """Create a local folder (used only for local paths)."""
-    os.makedirs(local_path(path), exist_ok=True)

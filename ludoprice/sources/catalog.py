@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from .. import DEFAULT_NOW
 from ..functions import json as J
+from ..functions.formatting import naive_time
 
 OUTER_SPACE = " \t\n"
 
@@ -144,7 +145,7 @@ def _names(items: Column, name_path: str) -> Column:
 
 
 def _common_columns(e: Column, now: datetime | Column) -> list[Column]:
-    now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
+    now_col = now if isinstance(now, Column) else naive_time(now)
     return [
         J.get(e, "$.released", "date").alias("release_date"),
         J.get(e, "$.rating", "double").alias("rating"),

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .session import path_exists, run_dir
+from .session import run_dir, work_dir
 
 
 class Store:
-    """Tables of one run under ``root``; each name is written at most once per run."""
+    """Tables under ``root``; a run writes each name at most once."""
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
@@ -27,6 +27,11 @@ class Store:
         """A new store in the shared work folder for one run of ``job``."""
         return cls(spark, run_dir(spark, job))
 
+    @classmethod
+    def shared(cls, spark: SparkSession, job: str) -> "Store":
+        """Tables that all runs of ``job`` add to, such as a history of reports."""
+        return cls(spark, f"{work_dir(spark)}/{job}/shared")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -41,6 +46,3 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(name))
-
-    def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))

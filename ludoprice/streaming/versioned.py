@@ -21,7 +21,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
 
 HIDDEN = ["_new", "_last", "_first"]
 _VERSION = re.compile(r"^v=(\d+)$")
@@ -64,10 +63,6 @@ class VersionedTable:
     def write(self, version: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(version))
 
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.root)
-
-
 def as_state(stored: DataFrame, seq_type: str) -> DataFrame:
     """A stored table with empty merge-state columns: no row came from the stream yet."""
     return stored.select("*", F.lit(False).alias("_new"), F.lit(None).cast(seq_type).alias("_last"),

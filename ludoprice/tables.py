@@ -17,21 +17,10 @@ GAME_ROWS = "game_rows"
 PRICE_ROWS = "price_rows"
 INGEST_CURSOR = "ingest_cursor"
 
-GAME_COLUMNS = ["game_id", "title", "release_date", "genres", "platforms",
-                "rating", "critic_score", "last_update"]
-PRICE_COLUMNS = ["game_id", "title", "price_label", "shop", "url",
-                 "last_update", "similarity_score"]
-CURSOR_COLUMNS = ["id", "last_page", "last_extraction", "total_games_extracted"]
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``.
-
-    Timestamps are read as TIMESTAMP_NTZ: the landed times are naive local
-    times and must not shift with the session time zone.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    return df
+    """The Parquet table ``<folder>/<name>.parquet``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
