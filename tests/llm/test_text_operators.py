@@ -109,4 +109,5 @@ def test_elias_fano(values):
     code = token_store.EliasFano.encode(np.array(values, np.int64))
     assert code.values().tolist() == values
     assert [code.select(i) for i in range(len(values))] == values
-    assert 8 * (len(code.low) + len(code.high)) <= len(values) * (3 + np.log2(max(values, default=0) / max(len(values), 1) + 2)) + 16
+    spread = max(values, default=0) / max(len(values), 1)
+    assert 8 * (len(code.low) + len(code.high)) <= len(values) * (3 + np.log2(spread + 2)) + 16
