@@ -1,7 +1,8 @@
 """The catalog paging cursor: pages after it, moving it, and its progress.
 
-The cursor is a one-row table.  Its value is never collected to the driver:
-it enters plans as a one-row side joined to the page data.
+The cursor is a one-row table.  Where pages are read after it, its page number
+is fetched first and enters the plan as a literal, so that the file scan can
+skip all pages before it.
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ def cursor_page(cursor: DataFrame, initial: int = 0) -> DataFrame:
                       .cast("int").alias("last_page"))
 
 
+def page_number(cursor: DataFrame, initial: int = 0) -> int:
+    """The last page read, as a number."""
+    return cursor_page(cursor, initial).first()["last_page"]
+
+
 def pages_after_cursor(pages: DataFrame, cursor: DataFrame, initial: int = 0) -> DataFrame:
     """Every landed fetch of a page beyond the cursor, all fetches kept."""
-    return (pages.crossJoin(cursor_page(cursor, initial).withColumnRenamed("last_page", "_cursor"))
-            .filter(F.col("page") > F.col("_cursor")).select(*pages.columns))
+    return pages.filter(F.col("page") > page_number(cursor, initial))
 
 
 def whole_pages(limit: int, page_size: int = PAGE_SIZE) -> int:
@@ -38,8 +43,7 @@ def whole_pages(limit: int, page_size: int = PAGE_SIZE) -> int:
 def scan_after_cursor(pages: DataFrame, cursor: DataFrame, limit: int | None = None,
                       max_pages: int | None = None, initial: int = 0) -> DataFrame:
     """catalog_page_scan starting at the page after the cursor."""
-    start = cursor_page(cursor, initial).select((F.col("last_page") + 1).alias("start_page"))
-    return catalog_page_scan(pages, start, limit, max_pages)
+    return catalog_page_scan(pages, page_number(cursor, initial) + 1, limit, max_pages)
 
 
 def union_page_batches(pages: DataFrame, cursor: DataFrame, limit: int = 100,

@@ -476,10 +476,10 @@ def selector_samples(spark: SparkSession, folder: str) -> DataFrame:
 
 def selector_probe(spark: SparkSession, folder: str) -> DataFrame:
     """Census of every stored page; the first three samples per selector are written beside it."""
-    pages = _t(spark, folder).shop_html
     store = Store.for_run(spark, "selector_probe")
-    store.write("selector_samples", HTML.selector_samples(pages, k=3))
-    return store.write("selector_census", HTML.selector_census(pages))
+    probe = store.write("probe", HTML.selector_probe(_t(spark, folder).shop_html, k=3))
+    store.write("selector_samples", HTML.sample_rows(probe))
+    return probe.drop("samples")
 
 
 # Streams -------------------------------------------------------------------

@@ -11,7 +11,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from .. import DEFAULT_NOW
 from ..functions import json as J
@@ -76,47 +75,37 @@ def _game_id(e: Column) -> Column:
     return J.integral(J.field(e, "$.id"))
 
 
-def walk_end(narrow: DataFrame) -> DataFrame:
-    """One row ``end_page``: the first page at or after the start that is absent or unusable.
+def walk_end(usable: DataFrame, start_page: int) -> DataFrame:
+    """One row ``end_page``: the first page at or after ``start_page`` that is absent or unusable.
 
-    ``narrow`` holds one row per page at or after ``start_page`` with its
-    ``usable`` flag.  Ordered by page, the walk ends at the first unusable
-    page, at the first hole between neighbouring pages, before a first page
-    beyond the start, or after the last page, whichever comes first.  The
-    rows are two integers and a flag per page, so the single ordered pass
-    is cheap next to the page bodies it saves from being parsed again.
+    ``usable`` holds the numbers of the usable pages from the start on.  The
+    walk can only end at the start or right after a usable page, so each
+    usable page also names its successor, and the smallest page that is
+    named but not usable is the end.
     """
-    prev = F.lag("page").over(Window.orderBy("page"))
-    marked = narrow.select("page", "start_page", "usable", prev.alias("prev"))
-    candidate = (F.when(~F.col("usable"), F.col("page"))
-                 .when(F.col("prev").isNull() & (F.col("page") > F.col("start_page")), F.col("start_page"))
-                 .when(F.col("prev").isNotNull() & (F.col("page") > F.col("prev") + 1), F.col("prev") + 1))
-    bounds = marked.agg(F.min(candidate).alias("first_stop"), F.max("page").alias("last_page"))
-    return bounds.select(F.least(F.col("first_stop"), F.col("last_page") + 1).alias("end_page"))
+    start = usable.sparkSession.range(1).select(F.lit(start_page).alias("page"), F.lit(False).alias("usable"))
+    named = usable.select(F.inline(F.array(
+        F.struct(F.col("page"), F.lit(True).alias("usable")),
+        F.struct((F.col("page") + 1).alias("page"), F.lit(False).alias("usable")))))
+    return (named.unionByName(start).groupBy("page").agg(F.max("usable").alias("usable"))
+            .filter(~F.col("usable")).agg(F.min("page").alias("end_page")))
 
 
-def catalog_page_scan(pages: DataFrame, start_page: int | DataFrame = 1, limit: int | None = 500,
+def catalog_page_scan(pages: DataFrame, start_page: int = 1, limit: int | None = 500,
                       max_pages: int | None = None) -> DataFrame:
     """Records of consecutive usable pages from ``start_page``, in (page, pos) order.
 
     The walk stops before the first page that is absent, unusable or beyond
     ``max_pages`` pages; earlier pages are kept.  Only JSON-object elements are
-    returned, and at most ``limit`` of them (None keeps all).  ``start_page``
-    is a number or a one-row DataFrame with a ``start_page`` column (such as
-    the page after a stored cursor), so the start never has to be collected.
+    returned, and at most ``limit`` of them (None keeps all).  Pages outside
+    the range are never read: both bounds reach the file scan.
     """
-    spark = pages.sparkSession
-    if isinstance(start_page, DataFrame):
-        start = start_page.select(F.col("start_page").cast("int").alias("start_page"))
-    else:
-        start = spark.range(1).select(F.lit(start_page).cast("int").alias("start_page"))
-    state = (with_page_state(latest_fetches(pages)).crossJoin(start)
-             .filter(F.col("page") >= F.col("start_page")))
-    end = walk_end(state.select("page", "start_page", F.col("reason").isNull().alias("usable")))
-    walked = (state.filter(F.col("reason").isNull()).crossJoin(end)
-              .filter(F.col("page") < F.col("end_page")))
+    in_range = pages.filter(F.col("page") >= start_page)
     if max_pages is not None:
-        walked = walked.filter(F.col("page") < F.col("start_page") + max_pages)
+        in_range = in_range.filter(F.col("page") < start_page + max_pages)
+    usable = with_page_state(latest_fetches(in_range)).filter(F.col("reason").isNull())
+    walked = (usable.crossJoin(walk_end(usable.select("page"), start_page))
+              .filter(F.col("page") < F.col("end_page")))
     rows = (_record_rows(walked)
             .filter("is_object")
             .select("page", "pos", _game_id(F.col("e")).alias("game_id"), "record"))

@@ -33,3 +33,11 @@ def test_scans_prune_columns_and_push_filters(spark, data_dir):
     assert "LessThan(last_update," in stale
     offers = _plan(Q.aggregator_offers(spark, str(data_dir / "sf0.001")))
     assert "EqualTo(status,200)" in offers and "region" not in offers
+
+
+def test_page_range_reaches_the_scan(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    for name in ("union_page_batches", "pages_after_cursor", "advance_cursor"):
+        assert "GreaterThan" in _plan(getattr(Q, name)(spark, folder)).split("PushedFilters:", 1)[1], name
+    assert "LessThan(page," in _plan(Q.union_page_batches(spark, folder))
+    assert "Window" not in _plan(Q.catalog_page_scan(spark, folder))
