@@ -20,13 +20,18 @@ from pyspark.sql import functions as F
 
 from .. import DEFAULT_NOW
 from ..functions.formatting import naive_time
+from ..operators import comparison as CMP
 from ..operators import cursor as CUR
+from ..operators import history as H
 from ..operators import merge as W
 from ..operators import offers as O
 from ..operators import queues as Q
+from ..operators import repair as FIX
 from ..operators import reports as R
 from ..sources import catalog as C
 from ..store import Store
+from ..streaming import catalog as SC
+from ..streaming import prices as SP
 
 PAGE_SIZE = CUR.PAGE_SIZE
 
@@ -224,6 +229,54 @@ def stale_refresh_full(games: DataFrame, pages: DataFrame, store: Store, now: da
     return {"games": store.write("games", W.upsert_games_full(games, batch, ["fetched_at", "page", "pos"]))}
 
 
+def catalog_backfill(pages: DataFrame, games: DataFrame, cursor: DataFrame, store: Store,
+                     now: datetime = DEFAULT_NOW) -> dict[str, DataFrame]:
+    """Recover games of pages the cursor has passed that were never stored.
+
+    The latest usable fetch of each page counts, so a later failure hides
+    nothing.  Stored games and the cursor stay as they are, and a second run
+    finds nothing more.  Without a cursor no page has been passed.
+    """
+    passed = pages.filter(F.col("page") <= CUR.page_number(cursor, initial=-1))
+    usable = C.with_page_state(passed).filter("reason is null").select(*pages.columns)
+    rows = C.with_lenient_columns(C.catalog_records(C.latest_fetches(usable)), now).filter("reject_reason is null")
+    missing = rows.join(games.select("game_id"), "game_id", "left_anti")
+    found = W.fold_batch(missing, "game_id", ["page", "pos"], ["page", *W.GAME_VALUE_COLUMNS], [])
+    out = {"recovered": store.write("recovered", found.select("last.page", "game_id", *[
+        f"last.{c}" for c in W.GAME_VALUE_COLUMNS]))}
+    columns = ["game_id", *W.GAME_VALUE_COLUMNS]
+    out["games"] = store.write("games", games.select(*columns).unionByName(out["recovered"].select(*columns)))
+    return out
+
+
+def comparison_page_pricing(pages: DataFrame, games: DataFrame, prices: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """Price games from stored comparison pages and merge the quotes into the stored prices."""
+    listings = store.write("listings", CMP.comparison_listings(pages))
+    quotes = store.write("quotes", CMP.comparison_quotes(games, listings))
+    return {"quotes": quotes, "prices": store.write("prices", W.upsert_prices(prices, quotes, ["game_id"]))}
+
+
+def repair_stored_tables(games: DataFrame, prices: DataFrame, store: Store) -> dict[str, DataFrame]:
+    """Leave the newest row of every game in both tables and keep the other rows beside them."""
+    out = {}
+    for name, table in (("games", games), ("prices", prices)):
+        out[name] = store.write(name, FIX.newest_rows(table))
+        out[f"{name}_set_aside"] = store.write(f"{name}_set_aside", FIX.set_aside(table, out[name]))
+    return out
+
+
+def run_history(pages: DataFrame, games: DataFrame, prices: DataFrame, search: DataFrame, offers: DataFrame,
+                store: Store) -> DataFrame:
+    """The landed data replayed as one run per day, with one report row each.
+
+    Records and quotes are those of the catalog and price streams.
+    """
+    records = store.write("records", SC.fetch_records(pages).filter("reject_reason is null")
+                          .select("game_id", "fetched_at"))
+    quotes = store.write("quotes", SP.response_quotes(offers, store.write("matches", SP.matched_games(games, search))))
+    return store.write("run_history", H.run_history(pages, games, prices, offers, records, quotes))
+
+
 def placeholder_cleanup(prices: DataFrame, store: Store, k: int = 5) -> dict[str, DataFrame]:
     """Purge placeholder price rows, count what each rule removed, and report the shops left."""
     out = {"purge_counts": store.write("purge_counts", W.purge_counts(prices))}

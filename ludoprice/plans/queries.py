@@ -16,6 +16,8 @@ from .. import DEFAULT_NOW
 from ..functions import formatting as FMT
 from ..functions.text import PROFILES, normalize_title as normalize_col, title_terms as terms_col
 from ..operators import cursor as CUR
+from ..operators import evidence as E
+from ..operators import history as H
 from ..operators import matching as M
 from ..operators import merge as W
 from ..operators import offers as O
@@ -459,6 +461,40 @@ def similarity_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     return out["score_coverage"]
 
 
+def catalog_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return JOB.catalog_backfill(t.catalog_pages, t.game_rows, t.ingest_cursor,
+                                Store.for_run(spark, "catalog_backfill"))["recovered"]
+
+
+def comparison_page_pricing(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    out = JOB.comparison_page_pricing(t.shop_html, t.game_rows, t.price_rows,
+                                      Store.for_run(spark, "comparison_page_pricing"))
+    return out["quotes"].drop("title", "shop")
+
+
+def repair_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return JOB.repair_stored_tables(t.game_rows, t.price_rows, Store.for_run(spark, "repair_stored_tables"))["games"]
+
+
+def run_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return JOB.run_history(t.catalog_pages, t.game_rows, t.price_rows, t.search_responses, t.offer_responses,
+                           Store.for_run(spark, "run_history"))
+
+
+def price_history(spark: SparkSession, folder: str) -> DataFrame:
+    return H.price_history(_t(spark, folder).offer_responses)
+
+
+def price_evidence_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return E.price_evidence(t.price_rows, t.search_responses, t.offer_responses, t.deal_responses,
+                            t.storefront_responses)
+
+
 def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.for_run(spark, "table_roundtrip")
     return JOB.table_roundtrip(_t(spark, folder).game_rows, store.path("games"), "parquet")
