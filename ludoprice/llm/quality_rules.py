@@ -7,13 +7,20 @@ the stored bits afterwards.  A new policy, or the question what a rule costs,
 needs no second look at any text.
 
 Words are runs of characters other than blanks (space, tab to carriage return).
+
+Abuse differs between languages, so besides a short English word list there is
+a measure learned from labelled texts: how common the word starts are that
+abusive texts use far more than others.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +33,13 @@ INSULTS = frozenset(b"clown disgusting idiot loser moron pathetic scum stupid tr
 _EDGES = b".,;:!?\"'()"
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 
+#: About this many labelled texts of each kind teach the abuse measure; longer ones than TRAINING_CHARS don't.
+TEXTS_PER_LABEL = 2000
+TRAINING_CHARS = 200_000
+_WORD_START = re.compile(r"\b\w{4}")
+
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
-            "n_repeat_words long, n_upper long, n_letters long, n_exclaimed long, n_insults long")
+            "n_repeat_words long, n_upper long, n_letters long, n_exclaimed long, n_insults long, abuse double")
 
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -44,8 +56,42 @@ def repeated_words(words: list[bytes], width: int = 3) -> int:
     return covered
 
 
-def measure(text: bytes) -> tuple:
-    """The measurements of one text, in the order of ``MEASURES``."""
+def word_starts(text: bytes) -> list[str]:
+    """The first four characters of each word that has as many, in lower case."""
+    return _WORD_START.findall(text.decode("utf-8", "replace").lower())
+
+
+def learn_abuse(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                toxic: str = "toxic") -> dict[str, float]:
+    """Word starts typical of abusive texts, with the logarithm of how much more common they are there.
+
+    Learned from about ``TEXTS_PER_LABEL`` texts labelled 1 and as many
+    labelled 0, drawn by a hash of ``key``.  A start counts if at least 4 and
+    1 in 100 of the abusive texts have it.  Without texts of both kinds the
+    result is empty, and no text measures as abusive.
+    """
+    labelled = labels.where(F.col(toxic).isin(0, 1)).select(key, F.col(toxic).alias("_toxic")).distinct()
+    counts = {r[0]: r[1] for r in labelled.groupBy("_toxic").count().collect()}
+    if len(counts) < 2:
+        return {}
+    share = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, min(1.0, TEXTS_PER_LABEL / n))))
+    draw = F.pmod(F.xxhash64(F.col(key), F.lit("abuse")), F.lit(1 << 30)) / float(1 << 30)
+    drawn = F.broadcast(labelled.where(draw < share[F.col("_toxic")]))  # small: see above
+    texts = docs.where(F.length(text) <= TRAINING_CHARS).select(key, text).join(drawn, key)
+    starts = text_udf("starts array<string>", lambda: lambda value: (["", *set(word_starts(value))],))
+    tally = (texts.select("_toxic", F.explode(starts(F.col(text))["starts"]).alias("start")).groupBy("start")
+             .agg(F.count_if(F.col("_toxic") == 1).alias("abusive"), F.count_if(F.col("_toxic") == 0).alias("other")))
+    found = {r["start"]: (r["abusive"], r["other"]) for r in tally.where("abusive > 3 or start = ''").collect()}
+    abusive, other = found.pop("", (0, 0))  # every text has the empty start
+    if not abusive or not other:
+        return {}
+    odds = {start: math.log((n + 0.5) / abusive / ((m + 0.5) / other))
+            for start, (n, m) in found.items() if 100 * n >= abusive}
+    return {start: weight for start, weight in odds.items() if weight > 1}
+
+
+def measure(text: bytes, abuse: dict[str, float] | None = None) -> tuple:
+    """The measurements of one text, in the order of ``MEASURES``; ``abuse`` comes from :func:`learn_abuse`."""
     words = text.split()
     joined = b"".join(words)
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
@@ -54,9 +100,12 @@ def measure(text: bytes) -> tuple:
     insults = 0
     if any(insult in lowered for insult in INSULTS):
         insults = sum(word.strip(_EDGES) in INSULTS for word in lowered.split())
+    starts = word_starts(text) if abuse else []
+    weight = sum(abuse[start] for start in starts if start in abuse) if starts else 0.0
     return (len(words), len(joined.decode("utf-8", "replace")), len(joined) - len(joined.translate(None, SYMBOLS)),
             len(lines), len(lines) - len(set(lines)), repeated_words(words),
-            len(joined) - len(joined.translate(None, _UPPER)), letters, joined.count(b"!!"), insults)
+            len(joined) - len(joined.translate(None, _UPPER)), letters, joined.count(b"!!"), insults,
+            weight / math.sqrt(len(words) or 1))
 
 
 @dataclass(frozen=True)
@@ -77,6 +126,7 @@ RULES = (
     Rule("capitals", lambda m: 10 * m("n_upper") > 3 * m("n_letters")),
     Rule("exclamations", lambda m: 10 * m("n_exclaimed") > m("n_words")),
     Rule("insults", lambda m: (m("n_insults") > 1) & (1000 * m("n_insults") > m("n_words"))),
+    Rule("abuse", lambda m: m("abuse") > 0.5),
 )
 
 #: Policies by version: the rules that reject a document.
@@ -92,14 +142,17 @@ def rule_bits(*names: str) -> int:
     return sum(1 << order.index(name) for name in names)
 
 
-def with_ledger(docs: DataFrame, text: str = "text", into: str = "ledger") -> DataFrame:
+def with_ledger(docs: DataFrame, text: str = "text", into: str = "ledger",
+                abuse: dict[str, float] | None = None) -> DataFrame:
     """Add ``into``: the measurements of each text and ``failed``, the bits of the rules it fails.
 
+    ``abuse`` comes from :func:`learn_abuse`; without it no text fails that rule.
+
     A null or empty text has zero in every measurement and fails ``few_words``.
     A column already named ``into`` is replaced.  Rows are neither dropped nor
     merged, so repeated rows get equal ledgers.
     """
-    measured = docs.withColumn(into, text_udf(MEASURES, lambda: measure)(F.col(text)))
+    measured = docs.withColumn(into, text_udf(MEASURES, lambda: partial(measure, abuse=abuse))(F.col(text)))
     failed = F.lit(0).cast("long")
     for bit, rule in enumerate(RULES):
         fails = rule.fails(lambda name: F.col(f"{into}.{name}"))

@@ -47,7 +47,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements, failed rules and the current policy's verdict for every document."""
-    ledger = quality_rules.with_ledger(read_table(spark, folder, "documents").select("doc_id", "text"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    ledger = quality_rules.with_ledger(docs, abuse=quality_rules.learn_abuse(docs, read_table(spark, folder, "labels")))
     return ledger.select(
         "doc_id", *(f"ledger.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
                                                   "n_repeat_words")),

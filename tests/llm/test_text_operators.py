@@ -111,3 +111,23 @@ def test_elias_fano(values):
     assert [code.select(i) for i in range(len(values))] == values
     spread = max(values, default=0) / max(len(values), 1)
     assert 8 * (len(code.low) + len(code.high)) <= len(values) * (3 + np.log2(spread + 2)) + 16
+
+
+def test_abuse_is_learned_in_every_language(spark, data_dir):
+    """Learned from four fifths of the labelled documents, judged on the rest."""
+    docs = spark.read.parquet(str(data_dir / "sf0.1/documents.parquet")).select("doc_id", "text")
+    labels = spark.read.parquet(str(data_dir / "sf0.1/labels.parquet"))
+    abuse = quality_rules.learn_abuse(docs, labels.where("doc_id % 5 != 0"))
+    judged = quality_rules.with_ledger(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), abuse=abuse)
+    counts = {(r[0], r[1]): r[2] for r in judged.where(~quality_rules.fails_policy("base")).withColumn(
+        "kept", ~quality_rules.fails_policy("v1")).where("quality = 1").groupBy("toxic", "kept").count().collect()}
+    assert counts[1, False] > 9 * counts.get((1, True), 0)
+    assert counts[0, True] > 99 * counts.get((0, False), 0)
+
+
+def test_nothing_is_learned_without_texts_of_both_kinds(spark, documents):
+    docs = documents(["some words here", None, ""])
+    labels = spark.createDataFrame([(0, 1), (1, 1), (2, None)], "doc_id long, toxic int")
+    assert quality_rules.learn_abuse(docs, labels) == {}
+    assert quality_rules.learn_abuse(docs, labels.limit(0)) == {}
+    assert quality_rules.learn_abuse(docs.limit(0), labels.selectExpr("doc_id", "int(doc_id % 2) toxic")) == {}
