@@ -20,7 +20,8 @@ from ludoprice.tables import read_table
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule of the current policy."""
-    judged = quality_rules.with_ledger(docs, into="_ledger")
+    abuse = quality_rules.learn_abuse(docs, read_table(spark, sf_dir, "labels"))
+    judged = quality_rules.with_ledger(docs, into="_ledger", abuse=abuse)
     return judged.where(~quality_rules.fails_policy("v1", "_ledger")).select(*docs.columns)
 
 
