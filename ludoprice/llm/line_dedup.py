@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from .common import written
 
 RATIO = 0.1
-#: Fewer pages than this carry no evidence: on a site of one page every line has ratio 1.
-MIN_PAGES = 10
+#: A line has to recur, or on a site of one page every line would have ratio 1. From there on the ratio decides.
+MIN_PAGES = 2
 
 
 def _lines(text: str) -> Column:

@@ -86,3 +86,13 @@ def test_boilerplate_lines_go(documents):
     assert [r.text for r in rows[30:72]] == texts[30:72]
     assert rows[72].text == "" and rows[72].n_dropped_lines == 1 and rows[0].n_dropped_lines == 2
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n_pages, n_with", [(2, 2), (7, 3), (12, 9), (50, 8)])
+def test_small_sites_are_cleaned_by_the_same_ratio(documents, n_pages, n_with):
+    # Made-up pages: some of site a end with a footer; site b has a single page with it.
+    bodies = [f"story {i}\nits end {i}" for i in range(n_pages)]
+    texts = [body + "\nAll rights reserved" * (i < n_with) for i, body in enumerate(bodies)] + ["x\nAll rights reserved"]
+    docs = documents(texts, sources=["a"] * n_pages + ["b"])
+    rows = line_dedup.drop_boilerplate(docs).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [*bodies, texts[-1]]
