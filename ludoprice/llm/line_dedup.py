@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from .common import written
 
-RATIO = 0.1
+#: Pages written independently share whole lines too, such as "References". Taken that each of these is on 1 page in 100,
+#: one exceeds this ratio by chance on 6 % of sites of 39 pages and on fewer than 0.1 % of those of 100.
+RATIO = 0.05
 #: A line has to recur, or on a site of one page every line would have ratio 1. From there on the ratio decides.
 MIN_PAGES = 2
 

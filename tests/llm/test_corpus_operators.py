@@ -96,3 +96,10 @@ def test_small_sites_are_cleaned_by_the_same_ratio(documents, n_pages, n_with):
     docs = documents(texts, sources=["a"] * n_pages + ["b"])
     rows = line_dedup.drop_boilerplate(docs).orderBy("doc_id").collect()
     assert [r.text for r in rows] == [*bodies, texts[-1]]
+
+
+def test_lines_of_a_template_go_and_ordinary_lines_stay(documents):
+    # Made-up pages: 8 % carry a licence line, 2 % a heading that any author might write.
+    bodies = ["References\n" * (i % 50 == 0) + f"story {i}" for i in range(200)]
+    texts = [body + "\nAll rights reserved" * (i % 25 < 2) for i, body in enumerate(bodies)]
+    assert [r.text for r in line_dedup.drop_boilerplate(documents(texts)).orderBy("doc_id").collect()] == bodies
