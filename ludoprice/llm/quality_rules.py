@@ -37,6 +37,8 @@ _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 TEXTS_PER_LABEL = 2000
 TRAINING_CHARS = 200_000
 _WORD_START = re.compile(r"\b\w{4}")
+#: Abuse is measured in windows of this many words, so that the length of a text doesn't count against it.
+ABUSE_WINDOW = 2000
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
             "n_repeat_words long, n_upper long, n_letters long, n_exclaimed long, n_insults long, abuse double")
@@ -90,6 +92,22 @@ def learn_abuse(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     return {start: weight for start, weight in odds.items() if weight > 1}
 
 
+def abuse_level(words: list[bytes], abuse: dict[str, float]) -> float:
+    """How abusive a text is by the weights of its word starts, in units of the chance scatter of one window.
+
+    Clean texts have some weighted starts too, which add up with the length.
+    A long text is therefore judged by its average window, or by half its worst
+    one if that is more: an abusive chapter shows, a window that stands out by
+    chance among many doesn't.
+    """
+    weights = [sum(abuse.get(start, 0.0) for start in word_starts(b" ".join(words[i:i + ABUSE_WINDOW])))
+               for i in range(0, len(words), ABUSE_WINDOW)]
+    if not weights:
+        return 0.0
+    width = min(len(words), ABUSE_WINDOW)
+    return max(sum(weights) * width / len(words), max(weights) / 2) / math.sqrt(width)
+
+
 def measure(text: bytes, abuse: dict[str, float] | None = None) -> tuple:
     """The measurements of one text, in the order of ``MEASURES``; ``abuse`` comes from :func:`learn_abuse`."""
     words = text.split()
@@ -100,12 +118,10 @@ def measure(text: bytes, abuse: dict[str, float] | None = None) -> tuple:
     insults = 0
     if any(insult in lowered for insult in INSULTS):
         insults = sum(word.strip(_EDGES) in INSULTS for word in lowered.split())
-    starts = word_starts(text) if abuse else []
-    weight = sum(abuse[start] for start in starts if start in abuse) if starts else 0.0
     return (len(words), len(joined.decode("utf-8", "replace")), len(joined) - len(joined.translate(None, SYMBOLS)),
             len(lines), len(lines) - len(set(lines)), repeated_words(words),
             len(joined) - len(joined.translate(None, _UPPER)), letters, joined.count(b"!!"), insults,
-            weight / math.sqrt(len(words) or 1))
+            abuse_level(words, abuse) if abuse else 0.0)
 
 
 @dataclass(frozen=True)

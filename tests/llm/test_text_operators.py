@@ -125,6 +125,23 @@ def test_abuse_is_learned_in_every_language(spark, data_dir):
     assert counts[0, True] > 99 * counts.get((0, False), 0)
 
 
+def test_length_alone_is_no_abuse(spark, data_dir):
+    """Clean texts joined to 300,000 words pass in every language, and fail with an abusive chapter."""
+    docs = spark.read.parquet(str(data_dir / "sf0.1/documents.parquet")).select("doc_id", "text", "lang")
+    labels = spark.read.parquet(str(data_dir / "sf0.1/labels.parquet"))
+    abuse = quality_rules.learn_abuse(docs, labels)
+    words = {}
+    for row in docs.join(labels, "doc_id").where("toxic in (0, 1) and text is not null").orderBy("doc_id").collect():
+        words.setdefault((row.lang, row.toxic), []).extend(row.text.encode().split())
+    languages = {lang for lang, _ in words}
+    assert len(languages) == 4
+    for lang in languages:
+        clean = (words[lang, 0] * 3)[:300_000]
+        assert len(clean) == 300_000 and quality_rules.measure(b" ".join(clean), abuse)[-1] < 0.5, lang
+        chapter = words[lang, 1][:4000]
+        assert quality_rules.measure(b" ".join(clean[:50_000] + chapter + clean[50_000:]), abuse)[-1] > 0.5, lang
+
+
 def test_nothing_is_learned_without_texts_of_both_kinds(spark, documents):
     docs = documents(["some words here", None, ""])
     labels = spark.createDataFrame([(0, 1), (1, 1), (2, None)], "doc_id long, toxic int")
