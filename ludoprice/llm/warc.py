@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import arrow_type, share_package, written
@@ -94,17 +94,24 @@ def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
                 need = 0
 
 
+def _payload_key(page_id: str, html: str) -> list[Column]:
+    """What tells payloads apart: ``page_id``, ``digest`` and ``size``."""
+    return [F.col(page_id).cast("long").alias("page_id"), F.sha1(F.encode(F.col(html), "UTF-8")).alias("digest"),
+            F.octet_length(html).alias("size")]
+
+
 def revisits(pages: DataFrame, page_id: str = "page_id", html: str = "html") -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages that repeat the payload of a page with a larger id.
+    """``page_id``, ``digest``, ``size`` and ``refers_to`` of payloads that a page with a larger id has too.
 
-    Pages without an id are never revisits, nor are payloads under ``REVISIT_BYTES``.
+    A page id may have several payloads, each judged on its own.  Pages without
+    an id are never revisits, nor are payloads under ``REVISIT_BYTES``.
     """
-    body = F.encode(F.col(html), "UTF-8")
-    sums = pages.select(F.col(page_id).alias("page_id"), F.octet_length(html).alias("size"), F.sha1(body).alias("digest"))
+    sums = pages.select(*_payload_key(page_id, html))
     sums = sums.where((F.col("size") >= REVISIT_BYTES) & F.col("page_id").isNotNull())
     last = (sums.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
             .where("n > 1").drop("n"))
-    return sums.join(last, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return sums.join(last, ["digest", "size"]).where("page_id <> refers_to").select(
+        "page_id", "digest", "size", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, page_id: str = "page_id", url: str = "url",
@@ -114,9 +121,9 @@ def write_archives(pages: DataFrame, folder: str, date: str, page_id: str = "pag
     A null page counts as empty.  Rows that repeat a page id are all written.
     """
     share_package()
-    known = written(revisits(pages, page_id, html), "revisits").withColumnRenamed("page_id", "_page_id")
-    rows = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"))
-    rows = rows.join(known, F.col("page_id") == F.col("_page_id"), "left").select("page_id", "url", "html", "refers_to")
+    known = written(revisits(pages, page_id, html), "revisits")
+    rows = pages.select(*_payload_key(page_id, html), F.col(url).alias("url"), F.col(html).alias("html"))
+    rows = rows.join(known, ["page_id", "digest", "size"], "left").select("page_id", "url", "html", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _opened(folder)

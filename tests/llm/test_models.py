@@ -101,6 +101,19 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc.read_records(warc.normalise_archives(empty, f"{tmp_path}/out")).count() == 0
 
 
+def test_each_payload_of_a_page_crawled_again_is_stored(spark, tmp_path):
+    old, new = "<p>before</p>" * 90, "<p>after</p>" * 90
+    pages = [(1, "u", old), (1, "u", new), (7, "u", old), (2, "u", old), (2, "u", new), (8, "u", "<p>alone</p>" * 90)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    archives = warc.write_archives(table, f"{tmp_path}/in", "2024-01-01T00:00:00Z")
+    rows = warc.read_records(warc.normalise_archives(archives, f"{tmp_path}/out")).collect()
+    before, after = (hashlib.sha1(html.encode()).hexdigest() for html in (old, new))
+    assert sorted((r.page_id, r.payload_digest, r.refers_to) for r in rows if r.page_id != 8 and r.refers_to) == sorted(
+        [(1, before, 7), (2, before, 7), (1, after, 2)])
+    assert len(rows) == len(pages)
+    assert {r.payload.decode() for r in rows if r.payload} == {html for *_, html in pages}
+
+
 def test_languages_of_held_out_documents(spark, data_dir, documents, odd_texts):
     docs = read_table(spark, str(data_dir / "sf0.01"), "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
