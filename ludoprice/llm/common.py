@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ..store import Store
 
@@ -109,3 +110,28 @@ def written(df: DataFrame, job: str) -> DataFrame:
     lost executor does not bring it back.
     """
     return Store.for_run(df.sparkSession, job).write("rows", df)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, order: list[Column], into: str, parts: int | None = None) -> DataFrame:
+    """``df`` written in ``order``, with ``into`` counting its rows from 0; a column already named so is replaced.
+
+    The rows are sorted in ``parts`` ranges side by side.  How many rows lie
+    before a range comes from one row per range.
+    """
+    part, nth, first = (unused(df, name) for name in ("part", "nth", "first"))
+    ranged = df.repartitionByRange(*([parts] if parts else []), *order).sortWithinPartitions(*order)
+    in_part = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    rows = written(ranged.withColumns({part: F.spark_partition_id(), nth: in_part}), "numbered")
+    before = F.sum("n").over(Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    firsts = (rows.groupBy(part).agg(F.count("*").alias("n"))
+              .select(part, F.coalesce(before, F.lit(0)).cast("long").alias(first)))
+    return rows.join(F.broadcast(firsts), part).select(
+        *(c for c in df.columns if c != into), (F.col(first) + F.col(nth)).alias(into))

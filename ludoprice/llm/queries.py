@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import run_dir
 from ..tables import read_table
-from . import (decontamination, interpolated_lm, language_id, line_dedup, piece_transducer, quality_rules, simhash,
-               token_counts, token_store, warc)
+from . import (decontamination, importance_resampling, interpolated_lm, language_id, line_dedup, periodic_runs,
+               piece_transducer, quality_rules, sharding, simhash, token_counts, token_store, warc)
 
 #: The vocabulary files, named in the folder that TOKENIZER_DIR gives.
 BYTE_BPE = "byte_bpe_50k.json"
@@ -103,3 +103,33 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document under a model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return interpolated_lm.score_documents(read_table(spark, folder, "documents"), held_out)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its place there, with shards nearly equal in bytes."""
+    placed = sharding.write_shards(read_table(spark, folder, "documents").select("doc_id", "text"))
+    body = F.coalesce(F.col("text"), F.lit(""))
+    return placed.select(
+        "doc_id", (F.octet_length(body) + 1).cast("long").alias("size"), F.crc32(F.encode(body, "UTF-8")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "placed.shard", "placed.slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """For each document its longest run, digests of all runs and of the text without repetition."""
+    runs = F.col("periodic.runs")
+    found = periodic_runs.with_periodic_runs(docs.select("doc_id", "text")).withColumn("longest", F.array_max(
+        F.transform(runs, lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"),
+                                             (-r["period"]).alias("faster")))))
+    listed = F.array_join(F.transform(runs, lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    length, period = F.col("longest.length"), -F.col("longest.faster")
+    return found.select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(F.when(F.size(runs) > 0, F.concat(listed, F.lit("\n"))).otherwise(F.lit("")), 256).alias("runs_sha256"),
+        F.sha2("periodic.collapsed", 256).alias("collapsed_sha256"))
+
+
+def benchmark_like_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn so that their words are spread like those of the benchmark."""
+    return importance_resampling.importance_draw(read_table(spark, folder, "documents"),
+                                                 read_table(spark, folder, "benchmark"))
