@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import MEMO_UNITS, arrow_type, numbered, share_package
+from .common import MEMO_UNITS, arrow_type, numbered, share_package, written
 
 LENGTH = 1
 BUCKETS = 10_000
@@ -158,7 +158,7 @@ def importance_draw(docs: DataFrame, target: DataFrame, doc_id: str = "doc_id",
     scored = weighed.select("doc_id", "weighed.n_features", "weighed.weight",
                             (F.col("weighed.weight") + F.col("noise")).alias("score"),
                             (F.col("weighed.n_words") >= min_words).alias("long_enough"))
-    ranked = numbered(scored, [F.desc("long_enough"), F.desc("score"), F.asc("doc_id")], "rank")
+    ranked = numbered(written(scored, "importance_scores"), [F.desc("long_enough"), F.desc("score"), F.asc("doc_id")], "rank")
     n_drawn = ranked.where("long_enough").count() * percent // 100
     return ranked.select("doc_id", "n_features", "weight", "score",
                          F.when(F.col("rank") < n_drawn, F.col("rank") + 1).alias("rank"))

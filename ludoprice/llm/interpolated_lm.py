@@ -20,6 +20,7 @@ the size of the corpus, which keeps each of them small.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ from .common import arrow_type, share_package, written
 #: Roles of documents: counted, left out while the weights are learned, and never learned from.
 COUNTED, DELETED, UNSEEN = 0, 1, 2
 DELETED_SHARE = 10
-#: Bytes of text that one chunk takes; a longer text has a chunk of its own.
+#: Bytes of text after which a chunk ends; a longer text ends the chunk it is in.
 CHUNK_BYTES = 6 << 20
 #: Tokens of the corpus for each bucket that sums counts.
 BUCKET_TOKENS = 4_000_000
@@ -50,6 +51,13 @@ SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
           "score double")
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; else a reused worker keeps what its largest chunk ever took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers with their first bytes together, then their second bytes and so on, which compresses well."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
@@ -97,6 +105,24 @@ def _chunk_rows(batch: pa.RecordBatch, first: int) -> Iterator[dict]:
                "words": np.append(hashes, END)[order].tobytes(), "n_tokens": len(stream)}
 
 
+def _joined_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows dealt anew to batches of ``CHUNK_BYTES`` of text, whatever the size of those that arrive."""
+    held, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0), np.int64))
+        start = before = 0
+        while start < len(batch):
+            stop = min(int(np.searchsorted(ends, before + CHUNK_BYTES - size)) + 1, len(batch))
+            held.append(batch.slice(start, stop - start))
+            size += int(ends[stop - 1]) - before
+            start, before = stop, int(ends[stop - 1])
+            if size >= CHUNK_BYTES:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def pack_corpus(docs: DataFrame, role: Column, doc_id: str, text: str) -> DataFrame:
     """The corpus as chunks of hashed words, written once and read by every later step."""
     share_package()
@@ -104,13 +130,12 @@ def pack_corpus(docs: DataFrame, role: Column, doc_id: str, text: str) -> DataFr
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            before = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(1)), 0), np.int64))
-            starts = np.flatnonzero(np.diff(before // CHUNK_BYTES, prepend=-1))
-            for start, stop in zip(starts, [*starts[1:], len(batch)]):
-                for row in _chunk_rows(batch.slice(start, stop - start), number):
-                    yield pa.RecordBatch.from_pylist([row], schema)
-                number += UNSEEN + 1
+        for batch in _joined_batches(batches):
+            for row in _chunk_rows(batch, number):
+                yield pa.RecordBatch.from_pylist([row], schema)
+            del batch, row
+            release_memory()
+            number += UNSEEN + 1
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), role.alias("role"))
     return written(rows.mapInArrow(pack, CHUNKS), "lm_chunks")
@@ -149,7 +174,7 @@ def sum_counts(chunks: DataFrame, bits: int) -> DataFrame:
     sent_schema, totals_schema = pa.schema(list(arrow_type(SENT))), pa.schema(list(arrow_type(TOTALS)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
+        for row in (batch.slice(i, 1).to_pylist()[0] for batch in batches for i in range(len(batch))):
             rows = []
             for kind, keys, counts in Chunk(row["tokens"], row["words"]).grams():
                 buckets = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
@@ -160,8 +185,11 @@ def sum_counts(chunks: DataFrame, bits: int) -> DataFrame:
                                  "keys": packed(np.diff(own, prepend=np.uint64(0))),
                                  "counts": packed(counts[start:stop].astype("<u4"))})
             yield pa.RecordBatch.from_pylist(rows, sent_schema)
+            del rows
+            release_memory()
 
     def total(table: pa.Table) -> pa.Table:
+        release_memory()
         rows, out, n_words = table.to_pylist(), [], 0
         for kind in (WORD, PAIR):
             own = [r for r in rows if r["kind"] == kind]
@@ -222,6 +250,7 @@ def learn_weights(chunks: DataFrame, totals: DataFrame, n_counted: int, n_words:
         return np.where(p > 0, np.rint(10 * np.log10(np.maximum(p, 1e-300))), -9999).astype(np.int32)
 
     def tally(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         row = chunk.to_pylist()[0]
         own = Chunk(row["tokens"], row["words"])
         bucket, pair, word = estimates(own, _answers(answers, "counted"), n_counted)
@@ -271,6 +300,7 @@ def score_documents(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", t
     schema = pa.schema(list(arrow_type(SCORES)))
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         row = chunk.to_pylist()[0]
         own, counts = Chunk(row["tokens"], row["words"]), _answers(answers, "total")
         bucket, pair, word = estimates(own, counts, n_train)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from .common import share_package, text_udf, written
+from .common import share_package, text_udf, unused, written
 from .components import components
 
 SHINGLE_WORDS = 3
@@ -163,13 +163,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col("head.doc_id").alias("component_id"), survives.alias("survives"))
 
 
+def _row_key(doc_id: Column, text_hash: Column) -> Column:
+    return F.xxhash64(doc_id.isNull(), doc_id, text_hash)
+
+
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                   radius: int = RADIUS) -> DataFrame:
     """The documents without near-duplicates: one row of each group stays, with all its columns."""
-    keys = (near_duplicates(docs, doc_id, text, words, radius).where("survives")
-            .select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash")).distinct())
-    kept = written(keys, "survivors")
-    hashed = docs.withColumn("_hash", F.xxhash64(text))
-    match = F.col(doc_id).eqNullSafe(F.col("_doc_id")) & (F.col("_hash") == F.col("_text_hash"))
-    nth = F.row_number().over(Window.partitionBy(doc_id, "_hash").orderBy(F.lit(1)))
-    return hashed.join(kept, match, "left_semi").withColumn("_nth", nth).where("_nth = 1").select(*docs.columns)
+    kept = written(near_duplicates(docs, doc_id, text, words, radius).where("survives")
+                   .select(_row_key(F.col("doc_id"), F.col("text_hash")).alias("kept_key")).distinct(), "survivors")
+    key, nth = unused(docs, "key"), unused(docs, "nth")
+    keyed = docs.withColumn(key, _row_key(F.col(doc_id), F.xxhash64(text)))
+    # Rows that repeat are dropped first, in every task before the texts move; the join needs no other order.
+    once = keyed.withColumn(nth, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(nth) == 1)
+    return once.join(kept, F.col(key) == F.col("kept_key"), "left_semi").select(*docs.columns)

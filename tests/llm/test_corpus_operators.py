@@ -4,6 +4,7 @@ import random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ludoprice.llm import line_dedup, simhash
 from ludoprice.llm.components import components
@@ -62,9 +63,12 @@ def test_links_connect_everything_within_the_radius(spark, monkeypatch, bucket):
 def test_one_document_of_each_group_stays(documents):
     prose = " ".join(f"word{i}" for i in range(200))
     texts = [prose, prose, prose, None, "", None, "other text here", "other text here"]
-    kept = simhash.keep_one_each(documents(texts, [4, 3, 3, 9, 9, None, None, None]))
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, 3, 9]
-    assert kept.columns == documents(texts).columns
+    docs = documents(texts, [4, 3, 3, 9, 9, None, None, None]).withColumn("key", F.lit("own")).withColumn("nth", F.lit(5))
+    kept = simhash.keep_one_each(docs)
+    rows = kept.collect()
+    assert sorted(r.doc_id or -1 for r in rows) == [-1, 3, 9]
+    assert kept.columns == docs.columns and {(r["found"], r["_hash"], r["key"], r["nth"]) for r in rows} == {
+        ("extra", 7, "own", 5)}
 
 
 def test_components_of_a_long_chain(spark):
@@ -103,3 +107,15 @@ def test_lines_of_a_template_go_and_ordinary_lines_stay(documents):
     bodies = ["References\n" * (i % 50 == 0) + f"story {i}" for i in range(200)]
     texts = [body + "\nAll rights reserved" * (i % 25 < 2) for i, body in enumerate(bodies)]
     assert [r.text for r in line_dedup.drop_boilerplate(documents(texts)).orderBy("doc_id").collect()] == bodies
+
+
+def test_versions_of_an_article_keep_it(documents):
+    # Made-up pages: a site of 19 pages with a menu has two versions of one article, and a third page that quotes it whole.
+    article = [f"line {i} of an article about rivers" for i in range(20)]
+    versions = ["\n".join(["Menu | Home", *article, f"updated on {day}"]) for day in ("monday", "friday")]
+    longer = "\n".join(["Menu | Home", *article, *(f"a thought of my own, number {i}" for i in range(20))])
+    others = [f"Menu | Home\nstory {i}\nwith its own end {i}" for i in range(16)]
+    docs = documents([*versions, longer, *others]).withColumn("host", F.lit("mine")).withColumn("of", F.lit(3))
+    rows = line_dedup.drop_boilerplate(docs).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [text.removeprefix("Menu | Home\n") for text in (*versions, longer, *others)]
+    assert {(r.host, r.of, r["_hash"]) for r in rows} == {("mine", 3, 7)}

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -129,18 +130,28 @@ def test_languages_of_held_out_documents(spark, data_dir, documents, odd_texts):
 
 
 def test_likelihoods(documents, odd_texts, stored_texts, monkeypatch):
+    learned = []
+    learn = interpolated_lm.learn_weights
+    monkeypatch.setattr(interpolated_lm, "learn_weights", lambda *args: learned.append(learn(*args)) or learned[-1])
     monkeypatch.setattr(interpolated_lm, "BUCKET_TOKENS", 2000)
     texts = odd_texts + stored_texts
     docs = documents(texts)
     rows = interpolated_lm.score_documents(docs, F.col("doc_id") % 4 == 2).orderBy("doc_id").collect()
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
     counts = Counter(w for i, words in enumerate(tokens) if i % 4 != 2 for w in words)
+    pairs = Counter(pair for i, words in enumerate(tokens) if i % 4 != 2 for pair in zip([None, *words], words))
     size = sum(counts.values()) + len(counts) + 1
+
+    def chance(before, word):
+        a, b, c = learned[0][counts[before].bit_length()]
+        return (a * pairs[before, word] / max(counts[before], 1) + b * counts[word] / sum(counts.values())
+                + c / (len(counts) + 1))
+
     for i, (row, words) in enumerate(zip(rows, tokens)):
         assert (row.doc_id, row.held_out, row.n_tokens) == (i, i % 4 == 2, len(words))
         assert (row.n_known, row.train_tokens) == (sum(w in counts for w in words), sum(counts.values()))
         assert math.isclose(row.base_score, sum(math.log10((counts[w] + 1) / size) for w in words), rel_tol=1e-9)
-        assert row.score < 0
+        assert math.isclose(row.score, sum(math.log10(chance(*pair)) for pair in zip([None, *words], words)), rel_tol=1e-9)
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
     assert interpolated_lm.score_documents(docs.limit(0), F.lit(False)).count() == 0
@@ -156,3 +167,13 @@ def test_pipeline(spark, folder, documents, odd_texts):
     for table in (odd, odd.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, table, folder).count() <= table.count()
+
+
+def test_chunks_span_batches(monkeypatch):
+    monkeypatch.setattr(interpolated_lm, "CHUNK_BYTES", 100)
+    texts = [None, "a" * 30, "b" * 90, "", "c" * 350, *["d" * 20] * 12]
+    table = pa.table({"id": range(len(texts)), "text": texts})
+    for rows in (1, 3, 99):
+        joined = list(interpolated_lm._joined_batches(iter(table.to_batches(rows))))
+        assert [len(b) for b in joined] == [3, 2, 5, 5, 2]
+        assert pa.Table.from_batches(joined) == table
