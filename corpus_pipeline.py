@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludoprice.llm import decontamination, line_dedup, piece_transducer, quality_rules, simhash
+from ludoprice.llm.common import unused
 from ludoprice.store import Store
 from ludoprice.tables import read_table
 
@@ -21,14 +22,16 @@ from ludoprice.tables import read_table
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule of the current policy."""
     abuse = quality_rules.learn_abuse(docs, read_table(spark, sf_dir, "labels"))
-    judged = quality_rules.with_ledger(docs, into="_ledger", abuse=abuse)
-    return judged.where(~quality_rules.fails_policy("v1", "_ledger")).select(*docs.columns)
+    ledger = unused(docs, "ledger")
+    judged = quality_rules.with_ledger(docs, into=ledger, abuse=abuse)
+    return judged.where(~quality_rules.fails_policy("v1", ledger)).select(*docs.columns)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that recur all over their source; ``n_chars`` follows the text."""
-    cleaned = line_dedup.drop_boilerplate(docs, dropped="_dropped")
-    length = F.when(F.col("_dropped") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    dropped = unused(docs, "dropped")
+    cleaned = line_dedup.drop_boilerplate(docs, dropped=dropped)
+    length = F.when(F.col(dropped) > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length).select(*docs.columns)
 
 
@@ -39,8 +42,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = decontamination.with_benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), into="_found")
-    return found.where("_found.n_hit = 0").select(*docs.columns)
+    into = unused(docs, "found")
+    found = decontamination.with_benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"), into=into)
+    return found.where(F.col(f"{into}.n_hit") == 0).select(*docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
