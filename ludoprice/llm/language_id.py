@@ -12,10 +12,10 @@ Letters are lower-cased; all other characters count as one blank.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,46 +29,43 @@ TEXTS_PER_LANGUAGE = 400
 TRAINING_CHARS = 100_000
 LANDMARKS = 256
 RIDGE = 1e-3
-#: Letters told apart; rarer ones in the landmarks count as one more letter.
-ALPHABET = 125
+#: N-grams are told apart by a hash below this prime number, so that letters of all scripts count alike.
+GRAMS = 2_097_143
 UNKNOWN = "und"
 _BATCH = 128
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4")
 
 
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Every code point, with one blank in place of all that are no letters."""
+    return np.array([code if chr(code).isalpha() else 32 for code in range(sys.maxunicode + 1)], np.uint64)
+
+
 @dataclass
 class StringKernel:
     """N-gram presences over the n-grams of the landmarks."""
 
-    letters: np.ndarray
     columns: np.ndarray
     size: int
 
     @classmethod
     def of(cls, landmarks: list[str]) -> StringKernel:
-        counts = Counter(c for text in landmarks for c in text.lower() if c.isalpha())
-        letters = np.array([ord(c) for c, _ in counts.most_common(ALPHABET)], "<u4")
-        kernel = cls(np.sort(letters), np.zeros(128**3, np.int32), 1)
-        seen = np.unique(np.concatenate([kernel.grams(text) for text in landmarks]))
-        kernel.columns[seen] = np.arange(1, len(seen) + 1)
-        kernel.size = len(seen) + 1
-        return kernel
-
-    def grams(self, text: str) -> np.ndarray:
-        """Codes of all n-grams: symbols are 1 for blank, 2 for a rare letter, 3 and up for the alphabet."""
-        codes = _codes(text)
-        place = np.searchsorted(self.letters, codes)
-        known = self.letters[np.minimum(place, len(self.letters) - 1)] == codes if len(self.letters) else codes < 0
-        symbols = np.where(known, place + 3, 1).astype(np.int32)
-        for at in np.flatnonzero(~known & (codes > 127)):
-            if chr(codes[at]).isalpha():
-                symbols[at] = 2
-        pairs = symbols[:-1] * 128 + symbols[1:]
-        return np.concatenate([symbols, pairs, pairs[:-1] * 128 + symbols[2:]])
+        seen = np.unique(np.concatenate([cls.grams(text) for text in landmarks]))
+        columns = np.zeros(GRAMS, np.int32)
+        columns[seen] = np.arange(1, len(seen) + 1)
+        return cls(columns, len(seen) + 1)
+
+    @staticmethod
+    def grams(text: str) -> np.ndarray:
+        """A number below ``GRAMS`` for each n-gram of one, two and three characters."""
+        one = _letters()[_codes(text)]
+        two = (one[:-1] * np.uint64(1_114_111) + one[1:]) % np.uint64(GRAMS)
+        three = (two[:-1] * np.uint64(1_114_111) + one[2:]) % np.uint64(GRAMS)
+        return np.concatenate([one, two, three])
 
     def presences(self, texts: list[str]) -> np.ndarray:
         """One row per text, of length one; column 0 takes the n-grams that no landmark has and is emptied."""
@@ -114,7 +111,7 @@ class LanguageModel:
         fitted = self.kernel.presences(texts) @ self.landmarks @ self.weights
         best = fitted.argmax(1)
         scores = np.clip((1 + fitted[np.arange(len(texts)), best]) / 2, 0, 1)
-        clear = [bool(_LETTER.search(text)) for text in texts]
+        clear = [any(map(str.isalpha, text)) for text in texts]
         return ([self.languages[b] if c else UNKNOWN for b, c in zip(best, clear)],
                 [float(s) if c else 0.0 for s, c in zip(scores, clear)])
 

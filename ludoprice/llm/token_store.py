@@ -82,14 +82,18 @@ class UnitEncoder:
 
     The split pattern of such a tokenizer never joins a non-blank character to
     a blank behind it, so the ids of a text are those of its units in turn
-    (see ``UnitMemo``).  Other tokenizers get whole texts.
+    (see ``UnitMemo``).  Other tokenizers get whole texts, and so do texts in
+    which a special token's string stands for that token; with
+    ``special_as_text`` such a string is ordinary text.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [
+            token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         split = type(self.tokenizer.pre_tokenizer).__name__
         self.by_unit = split == "ByteLevel" and self.tokenizer.normalizer is None and \
             not self.tokenizer.pre_tokenizer.add_prefix_space and self.tokenizer.pre_tokenizer.use_regex
@@ -101,13 +105,14 @@ class UnitEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as unsigned 32-bit integers."""
-        return b"".join(self.memo.values(text) if self.by_unit else self._codes([text]))
+        by_unit = self.by_unit and not any(token in text for token in self.special)
+        return b"".join(self.memo.values(text) if by_unit else self._codes([text]))
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> UnitEncoder:
+def _encoder(tokenizer_json: str, special_as_text: bool) -> UnitEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return UnitEncoder(tokenizer_json)
+    return UnitEncoder(tokenizer_json, special_as_text)
 
 
 def _block(shard: int, number: int, offset: int, docs: list, id_bytes: int) -> dict:
@@ -119,17 +124,20 @@ def _block(shard: int, number: int, offset: int, docs: list, id_bytes: int) -> d
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, doc_id: str = "doc_id",
-                 text: str = "text") -> None:
+                 text: str = "text", special_as_text: bool = False) -> None:
     """Encode every text, append ``end_id`` and write the ids to a store at ``path`` in ascending ``doc_id`` order.
 
     Null texts count as empty and hold only the end id.  Rows without a
-    ``doc_id`` come first; rows that share one are ordered by a hash of their text.
+    ``doc_id`` come first; rows that share one are ordered by a hash of their
+    text.  No documents give an empty store; a long text has to fit a task's
+    memory with its ids.  Strings such as ``<|endoftext|>`` become special
+    tokens, as the tokenizer does by default, unless ``special_as_text`` is set.
     """
     share_package()
     schema = pa.schema(list(arrow_type(BLOCKS)))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json, special_as_text)
         end = np.array([end_id], "<u4").tobytes()
         id_bytes = 2 if max(end_id, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
         shard, number, offset, held, size = TaskContext.get().partitionId(), 0, 0, [], 0

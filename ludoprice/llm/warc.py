@@ -35,9 +35,11 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 128 << 20
 PAGE_ID = "urn:page:"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-INDEX = "archive string, offset long, length long, record_id string"
-RECORDS = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, "
+INDEX = "archive string, offset long, length long, record_id string, whole boolean"
+RECORDS = ("record_id string, page_id long, url string, record_type string, refers_to long, payload_bytes long, "
            "payload_digest string, payload binary")
+#: Bytes of archives that one task reads.
+READ_BYTES = 128 << 20
 _CHUNK = 1 << 20
 
 
@@ -77,8 +79,8 @@ def inflated(stream) -> Iterator[bytes]:
                 gunzip = zlib.decompressobj(31)
 
 
-def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
-    """Whole WARC records from a stream; a record cut off at the end of the file is left out."""
+def split_records(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bool]]:
+    """The WARC records of a stream, each with whether it is whole: the last may be cut off by the end of the file."""
     held, need = bytearray(), 0
     for piece in pieces:
         held += piece
@@ -89,9 +91,23 @@ def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
                     break
                 need = end + 8 + int(headers(bytes(held[:end]))["content-length"])
             if len(held) >= need:
-                yield bytes(held[:need])
+                yield bytes(held[:need]), True
                 del held[:need]
                 need = 0
+    if held.strip():
+        yield bytes(held), False
+
+
+def payload_digest(field: str) -> str:
+    """A digest as WARC headers give it, with SHA-1 brought from base 32 to hexadecimal digits."""
+    digits = field.removeprefix("sha1:")
+    return base64.b32decode(digits).hex() if field.startswith("sha1:") and len(digits) == 32 else digits
+
+
+def page_number(record_id: str | None) -> int | None:
+    """The page id in the id of a record that ``write_archives`` wrote; null for any other."""
+    digits = (record_id or "").strip("<>").removeprefix(PAGE_ID)
+    return int(digits) if digits.isdecimal() else None
 
 
 def _payload_key(page_id: str, html: str) -> list[Column]:
@@ -156,7 +172,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     Beside each new file ``x.warc.gz`` lies ``x.warc.gz.idx`` with a line per
     record: offset, length and record id, separated by tabs.  The returned rows
-    hold the same, with the path of the archive.
+    hold the same, with the path of the archive and ``whole``, which is false
+    for a record that the end of its file cut off.
     """
     share_package()
     schema = pa.schema(list(arrow_type(INDEX)))
@@ -170,19 +187,20 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
             index, offset = [], 0
             with (system.open_input_stream(path, compression=None) as stream,
                   target.open_output_stream(f"{root}/{name}", compression=None) as out):
-                for record in split_records(inflated(stream)):
+                for record, whole in split_records(inflated(stream)):
                     gzip = zlib.compressobj(6, zlib.DEFLATED, 31)
                     member = gzip.compress(record) + gzip.flush()
                     out.write(member)
                     record_id = headers(record[:record.find(b"\r\n\r\n")]).get("warc-record-id")
-                    index.append((offset, len(member), record_id))
+                    index.append((offset, len(member), record_id, whole))
                     offset += len(member)
             with target.open_output_stream(f"{root}/{name}.idx", compression=None) as side:
-                side.write("".join(f"{at}\t{size}\t{record_id}\n" for at, size, record_id in index).encode())
+                side.write("".join(f"{at}\t{size}\t{record_id}\n" for at, size, record_id, _ in index).encode())
             if index:
-                offsets, lengths, ids = zip(*index)
+                offsets, lengths, ids, whole = zip(*index)
                 yield pa.RecordBatch.from_arrays([pa.array([f"{folder}/{name}"] * len(index)), pa.array(offsets),
-                                                  pa.array(lengths), pa.array(ids, pa.string())], schema=schema)
+                                                  pa.array(lengths), pa.array(ids, pa.string()), pa.array(whole)],
+                                                 schema=schema)
 
     files = archives.select("archive")
     spread = files.repartitionByRange(max(1, files.count()), "archive")
@@ -190,38 +208,39 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records an index names, each fetched by its offset: see ``RECORDS``.
+    """The whole records an index names, each fetched by its offset: see ``RECORDS``.
 
-    Size and digest of a response are those of the payload read; a revisit
-    gives the ones noted for the payload it refers to, and a null payload.
+    Archives from elsewhere are read as well; their records have no
+    ``page_id``.  Size and digest of a response are those of the payload read;
+    a revisit gives the ones noted for the payload it refers to, and a null
+    payload.  The payload of a record without HTTP headers is its whole block.
     """
     share_package()
     schema = pa.schema(list(arrow_type(RECORDS)))
 
-    def page_of(name: str | None) -> int | None:
-        digits = (name or "").strip("<>").removeprefix(PAGE_ID)
-        return int(digits) if digits else None
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = file = None
         for archive, offset, length in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
             if archive != path:
                 system, inner = _opened(archive)
                 path, file = archive, system.open_input_file(inner)
-            record = zlib.decompress(file.read_at(length, offset), 31)
-            head, _, block = record.partition(b"\r\n\r\n")
-            http, _, payload = block[:-4].partition(b"\r\n\r\n")
-            fields, kind = headers(head), headers(head)["warc-type"]
+            head, _, block = zlib.decompress(file.read_at(length, offset), 31).partition(b"\r\n\r\n")
+            fields, http, payload = headers(head), b"", block[:-4]
+            if fields.get("content-type", "").startswith("application/http"):
+                http, _, payload = payload.partition(b"\r\n\r\n")
+            kind, record_id = fields.get("warc-type"), fields.get("warc-record-id")
             if kind == "revisit":
-                size = int(headers(http)["content-length"])
-                digest, payload = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex(), None
+                size = headers(http).get("content-length")
+                size, digest, payload = size and int(size), payload_digest(fields.get("warc-payload-digest", "")), None
             else:
                 size, digest = len(payload), hashlib.sha1(payload).hexdigest()
             yield pa.RecordBatch.from_pylist([{
-                "page_id": page_of(fields["warc-record-id"]), "url": fields["warc-target-uri"], "record_type": kind,
-                "refers_to": page_of(fields.get("warc-refers-to")), "payload_bytes": size, "payload_digest": digest,
-                "payload": payload}], schema)
-
-    rows = index.select("archive", "offset", "length")
-    spread = rows.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+                "record_id": record_id, "page_id": page_number(record_id), "url": fields.get("warc-target-uri"),
+                "record_type": kind, "refers_to": page_number(fields.get("warc-refers-to")), "payload_bytes": size,
+                "payload_digest": digest, "payload": payload}], schema)
+
+    rows = index.where("whole").select("archive", "offset", "length")
+    parts = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                (rows.agg(F.sum("length")).first()[0] or 0) // READ_BYTES)
+    spread = rows.repartitionByRange(parts, "archive", "offset").sortWithinPartitions("archive", "offset")
     return spread.mapInArrow(read, RECORDS)

@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import math
 import os
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -115,6 +116,42 @@ def test_each_payload_of_a_page_crawled_again_is_stored(spark, tmp_path):
     assert {r.payload.decode() for r in rows if r.payload} == {html for *_, html in pages}
 
 
+def test_archives_from_elsewhere(spark, tmp_path):
+    # Made-up archive: a warcinfo record, records named by UUIDs, a revisit without HTTP headers, and one cut off.
+    def record(kind, fields, block):
+        head = [b"WARC/1.0", b"WARC-Type: " + kind, *fields, b"Content-Length: %d" % len(block)]
+        return b"\r\n".join(head) + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    http = b"Content-Type: application/http;msgtype=response"
+    page = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>hello</p>"
+    stream = b"".join([
+        record(b"warcinfo", [b"WARC-Record-ID: <urn:uuid:1>", b"Content-Type: application/warc-fields"], b"software: x"),
+        record(b"response", [b"WARC-Record-ID: <urn:uuid:2>", b"WARC-Target-URI: http://a/", http], page),
+        record(b"revisit", [b"WARC-Record-ID: <urn:uuid:3>", b"WARC-Refers-To: <urn:uuid:2>",
+                            b"WARC-Payload-Digest: sha256:ab"], b""),
+        record(b"response", [b"WARC-Record-ID: <urn:uuid:4>", http], page)[:-30]])
+    (tmp_path / "in.warc.gz").write_bytes(gzip.compress(stream))
+    archives = spark.createDataFrame([(f"{tmp_path}/in.warc.gz",)], "archive string")
+    index = warc.normalise_archives(archives, f"{tmp_path}/out")
+    assert [r.record_id for r in index.where("not whole").collect()] == ["<urn:uuid:4>"]
+    rows = {r.record_id: r for r in warc.read_records(index).collect()}
+    assert {r.page_id for r in rows.values()} == {None} and len(rows) == 3
+    assert bytes(rows["<urn:uuid:1>"].payload) == b"software: x" and rows["<urn:uuid:1>"].url is None
+    assert (bytes(rows["<urn:uuid:2>"].payload), rows["<urn:uuid:2>"].url) == (b"<p>hello</p>", "http://a/")
+    assert (rows["<urn:uuid:3>"].payload_digest, rows["<urn:uuid:3>"].payload_bytes) == ("sha256:ab", None)
+
+
+def test_languages_in_rare_scripts_and_texts_without_letters():
+    # Made-up texts in letters that few corpora have.
+    rng = random.Random(3)
+    scripts = {"am": 0x1200, "ka": 0x10D0, "hy": 0x561}
+    texts = [(" ".join("".join(chr(start + rng.randrange(26)) for _ in range(5)) for _ in range(30)), name)
+             for name, start in scripts.items() for _ in range(30)]
+    model = language_id.LanguageModel.fit(*zip(*texts[::2]))
+    assert model.predict([t for t, _ in texts[1::2]])[0] == [name for _, name in texts[1::2]]
+    assert model.predict(["\u00b2 \u00bd \u2460 \u2167 12", "", "_"])[0] == ["und"] * 3
+
+
 def test_languages_of_held_out_documents(spark, data_dir, documents, odd_texts):
     docs = read_table(spark, str(data_dir / "sf0.01"), "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -87,13 +87,15 @@ def test_benchmark_hits(spark, documents, odd_texts, items_per_pass):
     assert empty.where("found.n_hit > 0").count() == 0
 
 
-def test_token_store_round_trip(spark, documents, odd_texts, stored_texts, tmp_path):
+@pytest.mark.parametrize("as_text", [False, True])
+def test_token_store_round_trip(spark, documents, odd_texts, stored_texts, tmp_path, as_text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = as_text
     texts = odd_texts + ["a\n \nb", "a  <|endoftext|> b's", "tab\t\tx 　 y"] + stored_texts
     ids = list(range(len(texts)))[::-1]
-    token_store.write_tokens(documents(texts, ids), f"{tmp_path}/t", Path(path).read_text(encoding="utf-8"), 2)
+    token_store.write_tokens(documents(texts, ids), f"{tmp_path}/t", Path(path).read_text(encoding="utf-8"), 2,
+                             special_as_text=as_text)
     rows = token_store.read_tokens(spark, f"{tmp_path}/t").orderBy("doc_id").collect()
     start = 0
     assert [r.doc_id for r in rows] == sorted(ids)
@@ -101,6 +103,8 @@ def test_token_store_round_trip(spark, documents, odd_texts, stored_texts, tmp_p
         expected = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4").tobytes()
         assert (row.start, row.n_tokens, zlib.crc32(row.ids)) == (start, len(expected) // 4, zlib.crc32(expected))
         start += row.n_tokens
+    token_store.write_tokens(documents([]), f"{tmp_path}/empty", Path(path).read_text(encoding="utf-8"), 2)
+    assert token_store.read_tokens(spark, f"{tmp_path}/empty").count() == 0
 
 
 @pytest.mark.parametrize("values", [[], [0], [0, 0, 0], [5], list(range(3000)), [7, 7, 1000, 10**6, 10**6 + 1],
