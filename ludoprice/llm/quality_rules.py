@@ -21,6 +21,8 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
+from operator import sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +39,12 @@ _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 TEXTS_PER_LABEL = 2000
 TRAINING_CHARS = 200_000
 _WORD_START = re.compile(r"\b\w{4}")
-#: Abuse is measured in windows of this many words, so that the length of a text doesn't count against it.
-ABUSE_WINDOW = 2000
+#: Abuse is measured in windows of this many words, one starting every ABUSE_STEP words, so that clean text around an
+#: abusive passage doesn't hide it.
+ABUSE_WINDOW, ABUSE_STEP = 300, 50
+#: The more windows, the higher the worst of them gets by chance; in clean texts it rises by less than this share with
+#: each factor of e.
+CHANCE_RISE = 0.05
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
             "n_repeat_words long, n_upper long, n_letters long, n_exclaimed long, n_insults long, abuse double")
@@ -93,19 +99,20 @@ def learn_abuse(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
 
 def abuse_level(words: list[bytes], abuse: dict[str, float]) -> float:
-    """How abusive a text is by the weights of its word starts, in units of the chance scatter of one window.
+    """How abusive the worst window of a text is by the weights of its word starts, in units of its chance scatter.
 
-    Clean texts have some weighted starts too, which add up with the length.
-    A long text is therefore judged by its average window, or by half its worst
-    one if that is more: an abusive chapter shows, a window that stands out by
-    chance among many doesn't.
+    Clean texts have some weighted starts too.  A window that stands out by
+    chance is the likelier the longer the text, which the measure makes up for.
     """
-    weights = [sum(abuse.get(start, 0.0) for start in word_starts(b" ".join(words[i:i + ABUSE_WINDOW])))
-               for i in range(0, len(words), ABUSE_WINDOW)]
-    if not weights:
+    if not words:
         return 0.0
-    width = min(len(words), ABUSE_WINDOW)
-    return max(sum(weights) * width / len(words), max(weights) / 2) / math.sqrt(width)
+    steps = [sum(abuse.get(start, 0.0) for start in word_starts(b" ".join(words[i:i + ABUSE_STEP])))
+             for i in range(0, len(words), ABUSE_STEP)]
+    if len(words) <= ABUSE_WINDOW:
+        return sum(steps) / math.sqrt(len(words))
+    before = [0.0, *accumulate(steps)]
+    worst = max(map(sub, before[ABUSE_WINDOW // ABUSE_STEP:], before))
+    return worst / math.sqrt(ABUSE_WINDOW) / (1 + CHANCE_RISE * math.log(len(words) / ABUSE_WINDOW))
 
 
 def measure(text: bytes, abuse: dict[str, float] | None = None) -> tuple:
