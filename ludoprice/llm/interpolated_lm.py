@@ -39,7 +39,7 @@ DELETED_SHARE = 10
 #: Bytes of text after which a chunk ends; a longer text ends the chunk it is in.
 CHUNK_BYTES = 6 << 20
 #: Tokens of the corpus for each bucket that sums counts.
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 2_000_000
 EM_STEPS = 100
 END = np.uint64(0x9E3779B97F4A7C15)
 WORD, PAIR, VOCABULARY = 1, 2, 0
