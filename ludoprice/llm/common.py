@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 import shutil
 import tempfile
@@ -24,6 +25,13 @@ MEMO_UNITS = 1_000_000
 WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200b))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
+def release_memory() -> None:
+    """Return freed memory to the system; else a reused worker keeps what its largest batch ever took."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 class UnitMemo:
     """Results for the units of texts, each distinct unit worked out once per worker.
 
@@ -32,18 +40,19 @@ class UnitMemo:
     functions whose result for a text is that for its units in turn.
     ``compute`` takes a list of distinct units.  Where every blank stands
     alone, units are found by splitting at spaces, which is several times
-    faster; a unit may then hold other blanks inside.
+    faster; a unit may then hold other blanks inside.  Beyond ``limit`` units
+    the memo starts afresh.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], blanks: str = WHITE_SPACE):
-        self.compute = compute
+    def __init__(self, compute: Callable[[list[str]], Iterable], blanks: str = WHITE_SPACE, limit: int = MEMO_UNITS):
+        self.compute, self.limit = compute, limit
         self.runs = re.compile(f"[{blanks}]*[^{blanks}]+|[{blanks}]+")
         self.before_space = [blank + " " for blank in blanks]
         self.whole: dict[str, object] = {}
         self.behind_space: dict[str, object] = {}
 
     def _found(self, memo: dict[str, object], units: list[str], lead: str) -> list:
-        if len(memo) > MEMO_UNITS:
+        if len(memo) > self.limit:
             memo.clear()
         found = list(map(memo.get, units))
         if None in found:

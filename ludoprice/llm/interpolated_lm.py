@@ -20,7 +20,6 @@ the size of the corpus, which keeps each of them small.
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import arrow_type, share_package, written
+from .common import arrow_type, release_memory, share_package, written
 
 #: Roles of documents: counted, left out while the weights are learned, and never learned from.
 COUNTED, DELETED, UNSEEN = 0, 1, 2
@@ -51,13 +50,6 @@ SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
           "score double")
 
 
-def release_memory() -> None:
-    """Return freed memory to the system; else a reused worker keeps what its largest chunk ever took."""
-    pa.default_memory_pool().release_unused()
-    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-        trim(0)
-
-
 def packed(values: np.ndarray) -> bytes:
     """Integers with their first bytes together, then their second bytes and so on, which compresses well."""
     return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()

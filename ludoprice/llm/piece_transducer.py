@@ -26,13 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import MEMO_UNITS, UnitMemo, share_package, text_udf
+from .common import UnitMemo, share_package, text_udf
 
 BLANK = "▁"
 START = -1
 NEVER = float("inf")
 #: Cost of spelling a character in bytes, above that of the rarest piece, in unigram models.
 BYTES_PENALTY = 10.0
+#: Distinct units whose ids a worker remembers; more make it faster and larger.
+UNITS = 300_000
 
 
 class PieceTransducer:
@@ -66,7 +68,7 @@ class PieceTransducer:
         self.crossing = any(BLANK in self.pieces[i].lstrip(BLANK) for i in known)
         self.apart: dict[tuple[int, int], bool] = {}
         self.history: dict[int, list[tuple[float, str, str]]] = {}
-        self.memo = UnitMemo(lambda units: map(self._codes, units), blanks=" ")
+        self.memo = UnitMemo(lambda units: map(self._codes, units), blanks=" ", limit=UNITS)
         self.output = [p.replace(BLANK, " ").encode() for p in self.pieces]
         for i, p in enumerate(proto.pieces):
             if p.type == kinds.CONTROL:
@@ -127,7 +129,7 @@ class PieceTransducer:
 
     def follows(self, before: int, piece: int) -> bool:
         """Whether the pair has finite cost in a byte-pair model."""
-        if len(self.apart) > 2 * MEMO_UNITS:
+        if len(self.apart) > 2 * UNITS:
             self.apart.clear()
         found = self.apart[before, piece] = self._stay_apart(before, piece)
         return found
