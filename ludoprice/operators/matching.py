@@ -223,22 +223,47 @@ def is_similar(pairs: DataFrame, threshold: float = 0.6) -> DataFrame:
     return pairs.withColumn("similar", F.round(F.col("score"), ROUND_PLACES) >= F.lit(threshold))
 
 
-def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, cap: int = 1000,
+def _word_combinations(games: DataFrame, listings: DataFrame, k: int) -> DataFrame:
+    """For each word set of games, the ``k`` listings that share most of it: (game_set, listing_id).
+
+    Both tables hold words that very many listings carry: ``games`` a distinct
+    ``game_set`` with its ``words``, ``listings`` each ``listing_id`` with its
+    ``words``.  Such words form few different sets, so listings with an equal
+    set are first reduced to the ``k`` smallest ids.  A word in many sets is
+    split over as many slices as its pairs need.
+    """
+    same_set = Window.partitionBy("words").orderBy("listing_id")
+    kept = (listings.withColumn("nth", F.row_number().over(same_set)).filter(F.col("nth") <= k)
+            .groupBy("words").agg(F.collect_list("listing_id").alias("listing_ids"))
+            .withColumn("listing_set", F.xxhash64("words")))
+    of_listings = kept.select("listing_set", F.explode("words").alias("word"))
+    of_games = games.select("game_set", F.explode("words").alias("word"))
+    slices = (of_listings.groupBy("word").agg(F.count(F.lit(1)).alias("n_listings"))
+              .join(of_games.groupBy("word").agg(F.count(F.lit(1)).alias("n_games")), "word")
+              .select("word", F.ceil(F.col("n_listings") * F.col("n_games") / PAIRS_PER_TASK).cast("int").alias("slices")))
+    left = of_games.join(slices, "word").select(
+        "game_set", "word", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
+    right = of_listings.join(slices, "word").select(
+        "listing_set", "word", F.pmod("listing_set", "slices").cast("int").alias("slice"))
+    shared = left.join(right, ["word", "slice"]).groupBy("game_set", "listing_set").agg(F.count(F.lit(1)).alias("shared"))
+    most = Window.partitionBy("game_set").orderBy(F.desc("shared"), "listing_id")
+    return (shared.join(kept.select("listing_set", F.explode("listing_ids").alias("listing_id")), "listing_set")
+            .withColumn("nth", F.row_number().over(most)).filter(F.col("nth") <= k).select("game_set", "listing_id"))
+
+
+def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, rare: int = 1000,
                      profile: str = "light") -> DataFrame:
-    """Up to ``k`` shop listings per game that share title words with it.
-
-    A word links a game to listings only when at most ``cap`` listings carry
-    it, which bounds the pairs any one word can create; listings whose
-    normalised title equals the game's are candidates whatever their words.
-    ``shared`` is the number of distinct words the two titles share; ranking
-    is by shared, then listing id.
-
-    Pairs are first counted on narrow (game, listing) keys: ``linked`` is the
-    number of linking words they share.  The words a pair can share beyond
-    those are the game's frequent words, so ``shared <= linked + frequent``.
-    With ``bar`` the k-th largest ``linked`` of the game, a pair whose bound
-    is below ``bar`` is beaten by k pairs and cannot be in the top k; only
-    the remaining pairs are scored exactly with the word arrays.
+    """The ``k`` shop listings per game that share most distinct title words with it, smallest listing id first.
+
+    A word on up to ``rare`` listings links each of them to each game that has
+    it; ``rare`` changes the cost, never the result.  ``linked`` is the number
+    of rare words a pair shares.  What it can share beyond those are the
+    game's frequent words, so ``shared <= linked + frequent``.  With ``bar``
+    the k-th largest ``linked`` of the game, a pair whose bound is below
+    ``bar`` is beaten by k pairs; only the others are scored exactly.
+
+    Listings that share frequent words alone are found by their combinations
+    of frequent words, and only for games where these can still reach ``bar``.
     """
     g = (games.groupBy("game_id").agg(F.min("title").alias("title"))
          .select("game_id", normalize_title(F.col("title"), profile).alias("norm"))
@@ -249,10 +274,11 @@ def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, cap: int
            .withColumn("lw", word_set(F.col("norm"))))
     listing_words = lst.select("listing_id", F.explode("lw").alias("word"))
     df = listing_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    game_words = g.select("game_id", F.explode("gw").alias("word")).join(df, "word", "left")
-    linking_game_words = game_words.filter(F.col("df") <= cap).select("game_id", "word")
-    frequent = game_words.groupBy("game_id").agg(F.count_if(F.col("df") > cap).alias("frequent"))
-    # The word join multiplies rows by up to ``cap``; its game side is spread
+    game_words = g.select("game_id", F.explode("gw").alias("word")).join(df, "word")
+    linking_game_words = game_words.filter(F.col("df") <= rare).select("game_id", "word")
+    frequent = (game_words.groupBy("game_id")
+                .agg(F.array_sort(F.collect_set(F.when(F.col("df") > rare, F.col("word")))).alias("words")))
+    # The word join multiplies rows by up to ``rare``; its game side is spread
     # over enough tasks for the expected pair count, because adaptive
     # execution would otherwise coalesce the small input into a few tasks
     # and leave the whole expansion to them.
@@ -266,17 +292,17 @@ def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, cap: int
     bars = (linked.withColumn("r", F.row_number().over(by_linked)).filter(F.col("r") <= k)
             .groupBy("game_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("linked")).otherwise(F.lit(0))
                                     .alias("bar")))
-    survivors = (linked.join(bars, "game_id").join(frequent, "game_id")
-                 .filter(F.col("linked") + F.col("frequent") >= F.col("bar"))
+    bounded = frequent.join(bars, "game_id", "left").withColumn("bar", F.coalesce("bar", F.lit(0)))
+    survivors = (linked.join(bounded, "game_id")
+                 .filter(F.col("linked") + F.size("words") >= F.col("bar"))
                  .select("game_id", "listing_id"))
-    # Listings with the same normalised title share every word of it, so only
-    # the k smallest listing ids of a title can reach the top k of a game.
-    same_title = (lst.filter(F.col("norm") != "")
-                  .withColumn("r", F.row_number().over(Window.partitionBy("norm").orderBy("listing_id")))
-                  .filter(F.col("r") <= k)
-                  .join(g.select("game_id", "norm"), "norm")
-                  .select("game_id", "listing_id"))
-    scored = (survivors.unionByName(same_title).distinct()
+    open_games = (bounded.filter((F.size("words") > 0) & (F.size("words") >= F.col("bar")))
+                  .select("game_id", "words", F.xxhash64("words").alias("game_set")))
+    listing_sets = (listing_words.join(df.filter(F.col("df") > rare), "word").groupBy("listing_id")
+                    .agg(F.array_sort(F.collect_set("word")).alias("words")))
+    by_set = _word_combinations(open_games.select("game_set", "words").distinct(), listing_sets, k)
+    combined = open_games.join(by_set, "game_set").select("game_id", "listing_id")
+    scored = (survivors.unionByName(combined).distinct()
               .join(g.select("game_id", "gw"), "game_id")
               .join(lst.select("listing_id", "lw"), "listing_id")
               .select("game_id", "listing_id",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from .. import DEFAULT_NOW
 from ..functions import formatting as FMT
 from ..functions.text import PROFILES, normalize_title as normalize_col, title_terms as terms_col
+from ..operators import best_titles as A
 from ..operators import cursor as CUR
 from ..operators import evidence as E
 from ..operators import history as H
@@ -169,7 +170,13 @@ def best_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_search(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return M.candidate_search(t.game_rows, t.shop_listings, k=5, cap=1000)
+    return M.candidate_search(t.game_rows, t.shop_listings, k=5)
+
+
+def listing_match_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The best catalog game of every shop listing, and whether candidate search finds the pair."""
+    t = _t(spark, folder)
+    return A.listing_match_audit(t.shop_listings, t.game_rows, Store.for_run(spark, "listing_match_audit"))
 
 
 # Merges ------------------------------------------------------------------

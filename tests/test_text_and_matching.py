@@ -117,6 +117,6 @@ def test_candidate_search_links_shared_words_and_equal_titles(spark):
     listings = spark.createDataFrame(
         [(10, "STAR QUEST Deluxe Edition"), (11, "Star Racer"), (12, "portal"), (13, None), (14, "Quest")],
         "listing_id bigint, listing_title string")
-    got = [tuple(r) for r in M.candidate_search(games, listings, k=2, cap=1000)
+    got = [tuple(r) for r in M.candidate_search(games, listings, k=2)
            .orderBy("game_id", "rank").collect()]
     assert got == [(1, 1, 10, 2), (1, 2, 11, 1), (2, 1, 12, 1)]
