@@ -7,7 +7,7 @@ and only then moves the cursor to the highest page applied.  Records apply in
 ``(fetched_at, fetch_id, pos)`` order whatever the batch boundaries, so a
 refetched page applies again and its latest fetch sets title and update time.
 
-Keyed state lives in the table itself (see :mod:`.versioned`): no state
+Keyed state lives in the table itself (see :mod:`.keyed`): no state
 store and no watermark are needed, and a restart resumes after the last
 batch the checkpoint committed.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..operators import merge as W
 from ..sources import catalog as C
 from ..store import Store
-from .versioned import VersionedTable, as_state, merge_ordered, visible
+from .keyed import KeyedTable, as_state, merge_ordered, visible
 
 SEQ = ["fetched_at", "fetch_id", "pos"]
 SEQ_TYPE = "struct<fetched_at: timestamp_ntz, fetch_id: bigint, pos: int>"
@@ -46,11 +46,14 @@ def catalog_ingest_batch(pages: DataFrame, games: DataFrame) -> DataFrame:
     return W.upsert_games_partial(games, rows, SEQ)
 
 
-def _advance(cursor: DataFrame, applied: DataFrame) -> DataFrame:
-    """Cursor id 1 at the highest page applied so far; totals grow by records applied."""
+def advanced_cursor(cursor: DataFrame, applied: DataFrame) -> DataFrame:
+    """Cursor id 1 at the highest page of all batches; totals grow by the records applied.
+
+    ``applied`` has one row per batch, so a batch that is replayed counts once.
+    """
     old = W.evolve_cursor(cursor, 0).filter(F.col("id") == 1)
-    stats = applied.agg(F.max("page").alias("_page"), F.max("fetched_at").alias("_at"),
-                        F.count(F.lit(1)).alias("_n"))
+    stats = applied.agg(F.max("page").alias("_page"), F.max_by("at", "batch_id").alias("_at"),
+                        F.coalesce(F.sum("n"), F.lit(0)).alias("_n"))
     return old.crossJoin(stats).select(
         "id",
         F.greatest(F.col("last_page"), F.coalesce(F.col("_page"), F.col("last_page"))).cast("int").alias("last_page"),
@@ -64,23 +67,21 @@ class CatalogStream:
     def __init__(self, store: Store, games: DataFrame, cursor: DataFrame):
         self.store = store
         self.spark = store.spark
-        self.initial_games = as_state(games.select("game_id", *GAME_COLUMNS), SEQ_TYPE)
         self.initial_cursor = cursor
-        self.games = VersionedTable(self.spark, store.path("games"))
-        self.cursor = VersionedTable(self.spark, store.path("cursor"))
+        self.games = KeyedTable(store.path("games"), "game_id",
+                                as_state(games.select("game_id", *GAME_COLUMNS), SEQ_TYPE))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """One micro-batch: quarantine, merge, write the games version, then the cursor."""
+        """One micro-batch: quarantine, merge into the games, then note what the cursor has to pass."""
         records = self.store.write(f"staged/batch_id={batch_id}", fetch_records(batch))
         records.filter(F.col("reject_reason").isNotNull()).select(
             "fetch_id", "page", "pos", F.col("reject_reason").alias("reason")) \
             .write.mode("overwrite").parquet(self.store.path(f"quarantine/batch_id={batch_id}"))
         good = records.filter(F.col("reject_reason").isNull())
-        state = self.games.read_before(batch_id, self.initial_games)
-        self.games.write(batch_id, merge_ordered(state, good, "game_id", SEQ, W.GAME_PARTIAL_UPDATES,
-                                                 FIRST_COLUMNS, GAME_COLUMNS))
-        cursor = self.cursor.read_before(batch_id, self.initial_cursor)
-        self.cursor.write(batch_id, _advance(cursor, good))
+        self.games.update(good, lambda held, rows: merge_ordered(
+            held, rows, "game_id", SEQ, W.GAME_PARTIAL_UPDATES, FIRST_COLUMNS, GAME_COLUMNS))
+        self.store.write(f"applied/batch_id={batch_id}", good.agg(
+            F.max("page").alias("page"), F.max("fetched_at").alias("at"), F.count(F.lit(1)).alias("n")).filter("n > 0"))
 
     def run(self, landing: str, files_per_trigger: int | None = None, name_glob: str | None = None) -> DataFrame:
         """Process every landed file not yet committed, then stop; return the games table."""
@@ -97,13 +98,16 @@ class CatalogStream:
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
+        self.store.write("cursor", self.cursor_row())
         return self.result()
 
     def result(self) -> DataFrame:
-        return visible(self.games.latest(self.initial_games))
+        return visible(self.games.read())
 
     def cursor_row(self) -> DataFrame:
-        return self.cursor.latest(self.initial_cursor)
+        """The cursor after all batches so far."""
+        schema = "page int, at timestamp_ntz, n long, batch_id long"
+        return advanced_cursor(self.initial_cursor, self.spark.read.schema(schema).parquet(self.store.path("applied")))
 
 
 def stream_catalog_ingest(spark: SparkSession, landing: str, games: DataFrame, cursor: DataFrame, store: Store,

@@ -1,10 +1,11 @@
-"""Replay-safe keyed tables for streaming upserts on plain Parquet.
+"""Keyed tables that streams update in place, partition by partition, on plain Parquet.
 
-A micro-batch must not overwrite the files it reads, and a batch that is
-replayed after a failure must give the same table.  So micro-batch ``n``
-reads the newest *committed* version below ``n`` and writes version ``n``
-(overwriting any partial attempt).  A version is committed once Spark's
-writer has left its ``_SUCCESS`` marker.
+A table is partitioned by a hash of its key.  A micro-batch reads and rewrites
+only the partitions that hold its keys: their new content is first written to a
+staging folder and then copied over the old one.  If a run stops while it
+copies, the next run copies the staged partitions again before it does anything
+else; if it stops earlier, the table is still as it was.  Either way the batch
+is then applied anew, which changes nothing the second time.
 
 Merges are made order-independent by keeping, per row, the apply-order key
 (``_last``) of the batch row its updatable columns came from and, for keys
@@ -16,52 +17,57 @@ batch merge of all records in order, whatever the micro-batch boundaries.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 HIDDEN = ["_new", "_last", "_first"]
-_VERSION = re.compile(r"^v=(\d+)$")
-
-
-class VersionedTable:
-    """Versions ``root/v=<n>`` of one table, one per micro-batch."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def committed(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return []
-        versions = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                versions.append(int(m.group(1)))
-        return sorted(versions)
-
-    def read_before(self, version: int, initial: DataFrame) -> DataFrame:
-        """The newest committed version below ``version``, else ``initial``."""
-        older = [v for v in self.committed() if v < version]
-        if not older:
-            return initial
-        return self.spark.read.parquet(self.path(older[-1]))
-
-    def latest(self, initial: DataFrame) -> DataFrame:
-        versions = self.committed()
-        return self.spark.read.parquet(self.path(versions[-1])) if versions else initial
-
-    def write(self, version: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(version))
+PART = "_part"
+#: Partitions of a table; it can't change once the table exists.
+PARTS = 32
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has ended."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+class KeyedTable:
+    """A table under ``root`` that starts as ``initial`` and is updated key by key by one writer at a time."""
+
+    def __init__(self, root: str, key: str, initial: DataFrame, parts: int = PARTS):
+        self.spark, self.root, self.key = initial.sparkSession, root.rstrip("/"), key
+        self.part = F.pmod(F.xxhash64(F.col(key)), F.lit(parts)).cast("int")
+        self.staged = f"{self.root}-staged"
+        self.columns = initial.columns
+        self.schema = StructType([*initial.schema.fields, StructField(PART, IntegerType())])
+        if not is_complete(self.spark, self.root):
+            self._write(initial.withColumn(PART, self.part), self.root)
+        elif is_complete(self.spark, self.staged):
+            self._replace()
+
+    def _write(self, rows: DataFrame, path: str, mode: str = "static") -> None:
+        (rows.repartition(PART).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART)
+         .parquet(path))
+
+    def _replace(self) -> None:
+        """Put the staged partitions in place of the table's own."""
+        self._write(self.spark.read.schema(self.schema).parquet(self.staged), self.root, "dynamic")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.root).select(*self.columns)
+
+    def update(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Replace the partitions that hold keys of ``batch`` by ``merge(their rows, batch)``."""
+        touched = [row[0] for row in batch.select(self.part).distinct().collect()]
+        if touched:
+            held = self.spark.read.schema(self.schema).parquet(self.root).where(F.col(PART).isin(touched))
+            self._write(merge(held.select(*self.columns), batch).withColumn(PART, self.part), self.staged)
+            self._replace()
+
 
 def as_state(stored: DataFrame, seq_type: str) -> DataFrame:
     """A stored table with empty merge-state columns: no row came from the stream yet."""

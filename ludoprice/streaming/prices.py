@@ -21,7 +21,7 @@ from ..operators.matching import ROUND_PLACES, with_best_match, with_candidates
 from ..operators.offers import AGGREGATOR_GATE, cheapest_offer, game_titles
 from ..sources.responses import DEFAULT_AGGREGATOR_SHOP, aggregator_offers, latest_rows, search_groups
 from ..store import Store
-from .versioned import VersionedTable, as_state, merge_ordered, visible
+from .keyed import KeyedTable, as_state, merge_ordered, visible
 
 SEQ = ["requested_at", "request_id"]
 SEQ_TYPE = "struct<requested_at: timestamp_ntz, request_id: bigint>"
@@ -68,14 +68,13 @@ class PriceStream:
         self.store = store
         self.spark = store.spark
         self.matches = matches
-        self.initial = as_state(W.evolve_prices(prices).select("game_id", *PRICE_COLUMNS), SEQ_TYPE)
-        self.prices = VersionedTable(self.spark, store.path("prices"))
+        initial = as_state(W.evolve_prices(prices).select("game_id", *PRICE_COLUMNS), SEQ_TYPE)
+        self.prices = KeyedTable(store.path("prices"), "game_id", initial)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         quotes = self.store.write(f"staged/batch_id={batch_id}", response_quotes(batch, self.matches))
-        state = self.prices.read_before(batch_id, self.initial)
-        self.prices.write(batch_id, merge_ordered(state, quotes, "game_id", SEQ, W.PRICE_UPDATES,
-                                                  W.PRICE_KEPT, PRICE_COLUMNS))
+        self.prices.update(quotes, lambda held, rows: merge_ordered(
+            held, rows, "game_id", SEQ, W.PRICE_UPDATES, W.PRICE_KEPT, PRICE_COLUMNS))
 
     def run(self, landing: str, files_per_trigger: int | None = None, name_glob: str | None = None) -> DataFrame:
         options = {"pathGlobFilter": name_glob} if name_glob else {}
@@ -94,7 +93,7 @@ class PriceStream:
         return self.result()
 
     def result(self) -> DataFrame:
-        return visible(self.prices.latest(self.initial))
+        return visible(self.prices.read())
 
 
 def stream_price_refresh(spark: SparkSession, landing: str, games: DataFrame, search: DataFrame,

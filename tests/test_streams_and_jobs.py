@@ -2,13 +2,16 @@
 
 import os
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from ludoprice.plans import jobs as JOB
 from ludoprice.store import Store
 from ludoprice.streaming import catalog as SC
 from ludoprice.streaming import prices as SP
+from ludoprice.streaming.keyed import KeyedTable
 
 from .helpers import assert_same_rows
 
@@ -44,12 +47,14 @@ def test_catalog_stream_resumes_and_equals_batch(spark, data_dir, tmp_path):
     _write(files[2])
     stream = SC.CatalogStream(store, games, cursor)
     got = stream.run(str(landing), files_per_trigger=1)
-    assert len(stream.games.committed()) == 3
     pages = spark.read.parquet(str(folder / "catalog_pages.parquet"))
     want = SC.catalog_ingest_batch(pages, games)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "catalog stream")
     top = pages.filter("status = 200").agg({"page": "max"}).first()[0]
-    assert stream.cursor_row().first()["last_page"] <= top
+    moved, applied = stream.cursor_row().first(), SC.fetch_records(pages).filter("reject_reason is null")
+    assert moved["last_page"] == max(top, cursor.first()["last_page"])
+    assert moved["total_games_extracted"] == cursor.first()["total_games_extracted"] + applied.count()
+    assert store.read("cursor").collect() == [moved]
 
 
 def test_price_stream_resumes_and_equals_batch(spark, data_dir, tmp_path):
@@ -70,6 +75,65 @@ def test_price_stream_resumes_and_equals_batch(spark, data_dir, tmp_path):
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()], "price stream")
 
 
+def _changed(table, before):
+    """Partitions whose files are new since ``before``, a dict of files by partition."""
+    now = {}
+    for path in Path(table.root).glob("_part=*/*.parquet"):
+        now.setdefault(path.parent.name, set()).add(path.name)
+    return {part for part in now if now[part] != before.get(part)}, now
+
+
+def test_a_batch_rewrites_the_partitions_of_its_keys(spark, tmp_path):
+    def merge(held, rows):
+        return held.join(rows.select("id"), "id", "left_anti").unionByName(rows)
+
+    table = KeyedTable(str(tmp_path / "t"), "id", spark.range(200).selectExpr("id", "0 n"), parts=8)
+    _, files = _changed(table, {})
+    assert len(files) == 8
+    table.update(spark.sql("select 7L id, 1 n"), merge)
+    changed, files = _changed(table, files)
+    assert len(changed) == 1
+    table.update(spark.sql("select 7L id, 2 n where false"), merge)
+    assert not _changed(table, files)[0]
+    assert sorted(map(tuple, table.read().collect())) == [(i, int(i == 7)) for i in range(200)]
+
+
+def test_a_table_survives_a_stop_at_every_step(spark, tmp_path, monkeypatch):
+    """Made-up failures: before, during and after each of the writes of a batch; then the batch is applied again."""
+    def merge(held, rows):
+        return held.join(rows.select("id"), "id", "left_anti").unionByName(rows)
+
+    write = KeyedTable._write
+    batch = spark.range(0, 40, 3).selectExpr("id", "9 n")
+    want = [(i, 9 if i % 3 == 0 else 0) for i in range(40)]
+    for step in range(6):
+        root, calls = tmp_path / f"t{step}", []
+        initial = spark.range(40).selectExpr("id", "0 n")
+        table = KeyedTable(str(root), "id", initial, parts=4)
+
+        def stopped(self, rows, path, mode="static"):
+            calls.append(path)
+            at = 3 * (len(calls) - 1)
+            if step == at:
+                raise KeyboardInterrupt
+            write(self, rows, path, mode)
+            if step == at + 1:  # half of what was written is lost, and the write never ended
+                if mode == "static":
+                    os.remove(f"{path}/_SUCCESS")
+                for file in list(Path(path).glob("_part=[01]/*.parquet")):
+                    os.remove(file)
+                raise KeyboardInterrupt
+            if step == at + 2:
+                raise KeyboardInterrupt
+
+        with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+            patched.setattr(KeyedTable, "_write", stopped)
+            table.update(batch, merge)
+        again = KeyedTable(str(root), "id", initial, parts=4)
+        again.update(batch, merge)
+        assert sorted(map(tuple, again.read().collect())) == want, step
+
+
 def test_similarity_upgrade_twice_changes_nothing(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.001"
     games = spark.read.parquet(str(folder / "game_rows.parquet"))
