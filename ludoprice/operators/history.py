@@ -38,14 +38,19 @@ def price_answers(offer_responses: DataFrame, default_shop: str = DEFAULT_AGGREG
 
 
 def price_history(offer_responses: DataFrame) -> DataFrame:
-    """Every period in which the cheapest offer of a listing and region cost the same.
+    """Every period in which the cheapest offer of a listing and region cost the same: see :func:`amount_periods`."""
+    return amount_periods(price_answers(offer_responses))
+
+
+def amount_periods(answers: DataFrame) -> DataFrame:
+    """The periods in which successive answers of a listing and region, as from :func:`price_answers`, agree.
 
     Answers count in the order of their time, however late they landed.  An
     answer without any priced offer has no amount, and such answers form
     periods too.  ``new_low`` marks a price below all earlier ones.
     """
     order = F.struct("requested_at", "request_id")
-    answers = price_answers(offer_responses).withColumn("day", F.to_date("requested_at"))
+    answers = answers.withColumn("day", F.to_date("requested_at"))
     in_day = Window.partitionBy(*LISTING, "day").orderBy("requested_at", "request_id")
     before = F.lag(F.struct("amount")).over(in_day)
     answers = (answers

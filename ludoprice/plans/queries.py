@@ -24,6 +24,8 @@ from ..operators import merge as W
 from ..operators import offers as O
 from ..operators import queues as Q
 from ..operators import reports as R
+from ..operators import typed_search as TS
+from ..operators import write_audit as WA
 from ..sources import catalog as C
 from ..sources import responses as S
 from ..sources import markup as HTML
@@ -179,6 +181,12 @@ def listing_match_audit(spark: SparkSession, folder: str) -> DataFrame:
     return A.listing_match_audit(t.shop_listings, t.game_rows, Store.for_run(spark, "listing_match_audit"))
 
 
+def typed_title_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog games that visitors meant by what they typed."""
+    t = _t(spark, folder)
+    return TS.typed_title_search(t.typed_searches, t.game_rows, k=5)
+
+
 # Merges ------------------------------------------------------------------
 
 def _lenient_batch(t: Tables) -> DataFrame:
@@ -492,6 +500,12 @@ def run_history(spark: SparkSession, folder: str) -> DataFrame:
                            Store.for_run(spark, "run_history"))
 
 
+def price_write_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each price was right when it was written to the store, and since when it no longer is."""
+    t = _t(spark, folder)
+    return WA.price_write_audit(t.price_writes, t.offer_responses)
+
+
 def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.price_history(_t(spark, folder).offer_responses)
 

@@ -99,6 +99,31 @@ def test_periods_span_days_and_unpriced_answers(spark):
     assert [r["valid_to"] for r in got] == [*[r["valid_from"] for r in got[1:]], None]
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_price_writes_equal_a_replay_of_all_answers(spark, data_dir, name):
+    table = data_dir / name
+    answers = defaultdict(list)
+    for r in _rows(table, "offer_responses"):
+        offers = _lists(r["body"]).get(r["plain"]) if r["status"] == 200 else None
+        if offers:
+            priced = [o["price_new"] for o in offers if isinstance(o, dict) and o.get("price_new") is not None]
+            answers[r["plain"], r["region"]].append((r["requested_at"], r["request_id"], min(priced, default=None)))
+    expected = []
+    for w in _rows(table, "price_writes"):
+        number = re.search(r"\d+(?:[.,]\d+)?", w["price_label"] or "")
+        written = round(float(number[0].replace(",", ".")), 2) if number else None
+        own = sorted(answers[w["plain"], w["region"]])
+        before = [a for a in own if a[0] <= w["written_at"]]
+        current, since = before[-1][2] if before else None, None
+        verdict = "unanswered" if not before else "right" if current == written else (
+            "outdated" if written is not None and written in [a[2] for a in before] else "wrong")
+        if verdict == "right":
+            since = next((a[0] for a in own[len(before):] if a[2] != current), None)
+        expected.append((w["write_id"], w["game_id"], written, current, verdict, since))
+    assert {"unanswered", "right", "outdated", "wrong"} >= {r[4] for r in expected} and len({r[4] for r in expected}) > 2
+    assert_same_rows(_tuples(Q.price_write_audit(spark, str(table))), expected)
+
+
 def _price(label):
     found = re.fullmatch(r"([€$]?)(\d+(?:[.,]\d+)?)([€$]?)", label)
     return (found[1] + found[3], Decimal(found[2].replace(",", "."))) if found else label

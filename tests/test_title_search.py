@@ -1,12 +1,14 @@
 """Searches over all titles, against comparisons of every pair on small tables."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from ludoprice.operators import best_titles
 from ludoprice.operators import matching as M
+from ludoprice.operators.typed_search import typed_title_search
 from ludoprice.store import Store
 
 from .helpers import assert_same_rows
@@ -66,3 +68,41 @@ def test_listing_match_audit_equals_all_pairs(spark, data_dir, tmp_path):
     got = [(r.listing_id, r.game_id, round(r.score, 9), r.tied, r.found) for r in found.collect()]
     assert sum(r[4] is False for r in expected) and sum(r[3] > 1 for r in expected) and sum(r[1] is None for r in expected)
     assert_same_rows(got, expected)
+
+
+def edited(word):
+    """Every word one edit away, over the letters that the test uses, and the word itself."""
+    letters = "abcdeé2"
+    out = {word} | {word[:i] + word[i + 1:] for i in range(len(word))}
+    out |= {word[:i] + c + word[i + 1:] for i in range(len(word)) for c in letters}
+    out |= {word[:i] + c + word[i:] for i in range(len(word) + 1) for c in letters}
+    return out | {word[:i] + word[i + 1] + word[i] + word[i + 2:] for i in range(len(word) - 1)}
+
+
+def test_typed_titles_are_found_with_one_error_per_word(spark):
+    rng = random.Random(8)
+
+    def text():
+        return rng.choice([" ", "  ", ": ", "-"]).join(
+            "".join(rng.choice("abcdeé2") for _ in range(rng.randrange(1, 6))) for _ in range(rng.randrange(1, 4)))
+
+    games = [(i, text().title()) for i in range(250)] + [(300, None), (301, " "), (302, "--"), (3, "aa b"), (303, "AA b")]
+    typed = [(i, text()) for i in range(120)] + [(900, None), (901, ""), (902, "!?"), (903, "b AA aa"), (904, "zzzzzz")]
+    typed += [(1000 + i, t.upper()) for i, t in typed if t]
+    found = typed_title_search(spark.createDataFrame(typed, "search_id long, typed string"),
+                               spark.createDataFrame(games, "game_id long, title string"), k=3)
+    titles = {}
+    for game, title in games:
+        if title and title.strip():
+            titles[game] = min(title, titles.get(game, title))
+    words = {game: set(re.findall(r"\w+", title.lower())) for game, title in titles.items()}
+    expected = []
+    for search, text in typed:
+        own = set(re.findall(r"\w+", (text or "").lower()))
+        near = {word: edited(word) for word in own}
+        hits = sorted((len(own - has), sum(not any(w in n for n in near.values()) for w in has), game)
+                      for game, has in words.items() if own and has and all(n & has for n in near.values()))
+        expected += [(search, rank, game, titles[game], edits, extra)
+                     for rank, (edits, extra, game) in enumerate(hits[:3], 1)]
+    assert len(expected) > 100
+    assert_same_rows([tuple(r) for r in found.collect()], expected)
