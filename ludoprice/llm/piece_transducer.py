@@ -34,13 +34,13 @@ NEVER = float("inf")
 #: Cost of spelling a character in bytes, above that of the rarest piece, in unigram models.
 BYTES_PENALTY = 10.0
 #: Distinct units whose ids a worker remembers; more make it faster and larger.
-UNITS = 300_000
+UNITS = 1_000_000
 
 
 class PieceTransducer:
     """Encoder and decoder compiled from the bytes of a SentencePiece model with byte pieces."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, units: int = UNITS):
         from sentencepiece import sentencepiece_model_pb2 as schema
 
         proto = schema.ModelProto.FromString(model)
@@ -68,7 +68,8 @@ class PieceTransducer:
         self.crossing = any(BLANK in self.pieces[i].lstrip(BLANK) for i in known)
         self.apart: dict[tuple[int, int], bool] = {}
         self.history: dict[int, list[tuple[float, str, str]]] = {}
-        self.memo = UnitMemo(lambda units: map(self._codes, units), blanks=" ", limit=UNITS)
+        self.memo = UnitMemo(lambda units: map(self._codes, units), blanks=" ", limit=units)
+        self.units = units
         self.output = [p.replace(BLANK, " ").encode() for p in self.pieces]
         for i, p in enumerate(proto.pieces):
             if p.type == kinds.CONTROL:
@@ -129,7 +130,7 @@ class PieceTransducer:
 
     def follows(self, before: int, piece: int) -> bool:
         """Whether the pair has finite cost in a byte-pair model."""
-        if len(self.apart) > 2 * UNITS:
+        if len(self.apart) > 2 * self.units:
             self.apart.clear()
         found = self.apart[before, piece] = self._stay_apart(before, piece)
         return found
@@ -213,20 +214,21 @@ class PieceTransducer:
 
 
 @lru_cache(maxsize=2)
-def transducer(model: bytes) -> PieceTransducer:
+def transducer(model: bytes, units: int = UNITS) -> PieceTransducer:
     """The compiled transducer, kept by each Python worker."""
-    return PieceTransducer(model)
+    return PieceTransducer(model, units)
 
 
-def with_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces") -> DataFrame:
+def with_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "pieces",
+                units: int = UNITS) -> DataFrame:
     """Add ``into``: ``ids``, the piece ids of each text, and ``restored``, whether they decode to it.
 
     Null and empty texts have an empty array.  Only texts that hold ``▁``, or
     blanks that the model collapses, are not restored.  A column already named
-    ``into`` is replaced.
+    ``into`` is replaced.  A worker remembers the ids of up to ``units`` words.
     """
     def make():
-        fst = transducer(model)
+        fst = transducer(model, units)
 
         def one(body: bytes) -> tuple[np.ndarray, bool]:
             source = body.decode("utf-8", "replace")
