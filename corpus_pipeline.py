@@ -19,6 +19,10 @@ from ludoprice.store import Store
 from ludoprice.tables import read_table
 
 
+#: Words whose piece ids a worker remembers: fewer than by default, since earlier stages have left their mark on its memory.
+PIPELINE_UNITS = 300_000
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass every quality rule of the current policy."""
     abuse = quality_rules.learn_abuse(docs, read_table(spark, sf_dir, "labels"))
@@ -51,7 +55,8 @@ def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of each document, and whether they decode to its text."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
-    pieces = piece_transducer.with_pieces(docs.select("doc_id", "source", "lang", "text"), model)
+    pieces = piece_transducer.with_pieces(docs.select("doc_id", "source", "lang", "text"), model,
+                                         units=PIPELINE_UNITS)
     return pieces.select("doc_id", "source", "lang", F.size("pieces.ids").cast("long").alias("n_pieces"),
                          F.col("pieces.ids").alias("pieces"), "pieces.restored")
 
