@@ -266,15 +266,21 @@ def repair_stored_tables(games: DataFrame, prices: DataFrame, store: Store) -> d
 
 
 def run_history(pages: DataFrame, games: DataFrame, prices: DataFrame, search: DataFrame, offers: DataFrame,
-                store: Store) -> DataFrame:
+                store: Store, history: Store | None = None) -> DataFrame:
     """The landed data replayed as one run per day, with one report row each.
 
-    Records and quotes are those of the catalog and price streams.
+    Records and quotes are those of the catalog and price streams.  The rows
+    are also kept in the table ``days`` of ``history``, a store that all runs
+    share: a day replayed again replaces its row, and days whose landed data
+    is gone keep theirs.
     """
     records = store.write("records", SC.fetch_records(pages).filter("reject_reason is null")
                           .select("game_id", "fetched_at"))
     quotes = store.write("quotes", SP.response_quotes(offers, store.write("matches", SP.matched_games(games, search))))
-    return store.write("run_history", H.run_history(pages, games, prices, offers, records, quotes))
+    days = store.write("run_history", H.run_history(pages, games, prices, offers, records, quotes))
+    (days.repartition(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day")
+     .parquet((history or store).path("days")))
+    return days
 
 
 def placeholder_cleanup(prices: DataFrame, store: Store, k: int = 5) -> dict[str, DataFrame]:

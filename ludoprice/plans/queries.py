@@ -22,6 +22,7 @@ from ..operators import history as H
 from ..operators import matching as M
 from ..operators import merge as W
 from ..operators import offers as O
+from ..operators import outages as OUT
 from ..operators import queues as Q
 from ..operators import reports as R
 from ..operators import typed_search as TS
@@ -497,7 +498,14 @@ def repair_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return JOB.run_history(t.catalog_pages, t.game_rows, t.price_rows, t.search_responses, t.offer_responses,
-                           Store.for_run(spark, "run_history"))
+                           Store.for_run(spark, "run_history"), Store.shared(spark, "run_history"))
+
+
+def source_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outage of every source, with the requests it left unanswered."""
+    t = _t(spark, folder)
+    return OUT.source_outages(S.response_outcomes(t.catalog_pages, t.search_responses, t.offer_responses, t.deal_responses,
+                                                  t.storefront_responses))
 
 
 def price_write_audit(spark: SparkSession, folder: str) -> DataFrame:

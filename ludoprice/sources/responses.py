@@ -143,26 +143,34 @@ def storefront_details(storefront: DataFrame) -> DataFrame:
                        discount.alias("discount"), "query", "requested_at")
 
 
-def response_health(catalog_pages: DataFrame, search: DataFrame, offers: DataFrame,
-                    deals: DataFrame, storefront: DataFrame) -> DataFrame:
-    """Landed responses per table, status and whether the body parses.
+def response_outcomes(catalog_pages: DataFrame, search: DataFrame, offers: DataFrame,
+                      deals: DataFrame, storefront: DataFrame) -> DataFrame:
+    """Every landed response: source_table, status, whether the body parses, the key asked for, time and id.
 
-    For catalog pages a parsing body must also hold a results array.  keys
-    counts distinct pages, games or listing keys.
+    For catalog pages a parsing body must also hold a results array.  The key
+    is a page, a game or a listing key.
     """
     def shaped(df: DataFrame, name: str, body: str, key: str, needs_results: bool = False) -> DataFrame:
         v = J.parse(F.col(body))
         parses = v.isNotNull()
         if needs_results:
             parses = parses & J.is_array(J.field(v, "$.results"))
+        at, number = ("fetched_at", "fetch_id") if needs_results else ("requested_at", "request_id")
         return df.select(F.lit(name).alias("source_table"), "status",
                          F.coalesce(parses, F.lit(False)).alias("parses"),
-                         F.col(key).cast("string").alias("key"))
-
-    unioned = (shaped(catalog_pages, "catalog_pages", "body", "page", True)
-               .unionByName(shaped(search, "search_responses", "body", "game_id"))
-               .unionByName(shaped(offers, "offer_responses", "body", "plain"))
-               .unionByName(shaped(deals, "deal_responses", "search_body", "game_id"))
-               .unionByName(shaped(storefront, "storefront_responses", "search_body", "game_id")))
-    return unioned.groupBy("source_table", "status", "parses").agg(
+                         F.col(key).cast("string").alias("key"),
+                         F.col(at).cast("timestamp_ntz").alias("at"), F.col(number).alias("response_id"))
+
+    return (shaped(catalog_pages, "catalog_pages", "body", "page", True)
+            .unionByName(shaped(search, "search_responses", "body", "game_id"))
+            .unionByName(shaped(offers, "offer_responses", "body", "plain"))
+            .unionByName(shaped(deals, "deal_responses", "search_body", "game_id"))
+            .unionByName(shaped(storefront, "storefront_responses", "search_body", "game_id")))
+
+
+def response_health(catalog_pages: DataFrame, search: DataFrame, offers: DataFrame,
+                    deals: DataFrame, storefront: DataFrame) -> DataFrame:
+    """Landed responses per table, status and whether the body parses; keys counts distinct keys asked for."""
+    outcomes = response_outcomes(catalog_pages, search, offers, deals, storefront)
+    return outcomes.groupBy("source_table", "status", "parses").agg(
         F.count(F.lit(1)).alias("responses"), F.count_distinct("key").alias("keys"))

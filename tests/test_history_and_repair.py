@@ -16,6 +16,7 @@ from ludoprice.operators import reports as R
 from ludoprice.operators.evidence import price_evidence
 from ludoprice.operators.history import price_history
 from ludoprice.operators.matching import with_best_match, with_candidates
+from ludoprice.operators.outages import source_outages
 from ludoprice.operators.repair import newest_rows
 from ludoprice.plans import jobs as JOB
 from ludoprice.plans import queries as Q
@@ -42,6 +43,14 @@ def _json(text):
         return None
 
 
+def _parses(text):
+    try:
+        json.loads(text)
+        return True
+    except ValueError:
+        return False
+
+
 def _lists(body):
     """Listing key -> offers of an aggregator price response."""
     body = _json(body)
@@ -99,6 +108,59 @@ def test_periods_span_days_and_unpriced_answers(spark):
     assert [r["valid_to"] for r in got] == [*[r["valid_from"] for r in got[1:]], None]
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_outages_equal_a_reading_in_order_of_time(spark, data_dir, name):
+    table, expected = data_dir / name, []
+    for source, body, key in (("catalog_pages", "body", "page"), ("search_responses", "body", "game_id"),
+                              ("offer_responses", "body", "plain"), ("deal_responses", "search_body", "game_id"),
+                              ("storefront_responses", "search_body", "game_id")):
+        at, number = ("fetched_at", "fetch_id") if source == "catalog_pages" else ("requested_at", "request_id")
+        runs, rows = [], sorted(_rows(table, source), key=lambda r: (r[at], r[number]))
+        for i, r in enumerate(rows):
+            ok = r["status"] == 200 and r[body] is not None and _parses(r[body])
+            if ok and source == "catalog_pages":
+                ok = isinstance(json.loads(r[body]), dict) and isinstance(json.loads(r[body]).get("results"), list)
+            r["ok"] = ok
+            if not ok:
+                if i and not rows[i - 1]["ok"]:
+                    runs[-1].append(i)
+                else:
+                    runs.append([i])
+        for n, run in enumerate(runs, 1):
+            after = rows[run[-1] + 1:]
+            keys, later = {rows[i][key] for i in run}, {r[key] for r in after if r["ok"]}
+            expected.append((source, n, rows[run[0]][at], rows[run[-1]][at], after[0][at] if after else None, len(run),
+                             len(keys), len(keys - later)))
+    assert len(expected) > 5
+    assert_same_rows(_tuples(Q.source_outages(spark, str(table))), expected)
+
+
+def test_outages_last_over_hours_without_answers(spark):
+    """Made-up answers of two sources: one fails from the start and over several hours, one ends in failure."""
+    rows = [("a", s == 200, s, "k", f"2024-01-01 {h:02d}:00:00", i) for i, (h, s) in enumerate(
+        [(1, 500), (1, 500), (5, 429), (6, 200), (6, 500), (9, 200), (9, 200)])]
+    rows += [("b", s == 200, s, "k", f"2024-01-01 {h:02d}:30:00", i) for i, (h, s) in enumerate([(1, 200), (3, 500), (8, 500)])]
+    outcomes = spark.createDataFrame(rows, "source_table string, parses boolean, status int, key string, time string, "
+                                           "response_id long").withColumn("at", F.col("time").cast("timestamp_ntz"))
+    found = source_outages(outcomes).orderBy("source_table", "outage").collect()
+    assert [(r.source_table, r.outage, r.started_at.hour, r.last_failed_at.hour, r.recovered_at and r.recovered_at.hour,
+             r.failures, r.unanswered) for r in found] == [
+        ("a", 1, 1, 5, 6, 3, 0), ("a", 2, 6, 6, 9, 1, 0), ("b", 1, 3, 8, None, 2, 1)]
+
+
+def test_days_without_landed_data_keep_their_row(spark, folder, tmp_path):
+    names = ("catalog_pages", "game_rows", "price_rows", "search_responses", "offer_responses")
+    pages, games, prices, search, offers = (spark.read.parquet(str(folder / f"{name}.parquet")) for name in names)
+    shared = Store(spark, str(tmp_path / "shared"))
+    first = JOB.run_history(pages, games, prices, search, offers, Store(spark, str(tmp_path / "a")), shared)
+    days = sorted(r.run_day for r in first.collect())
+    late = F.col("day") >= F.lit(days[10])
+    JOB.run_history(pages.withColumn("day", F.to_date("fetched_at")).filter(late).drop("day"), games, prices, search,
+                    offers.withColumn("day", F.to_date("requested_at")).filter(late).drop("day"),
+                    Store(spark, str(tmp_path / "b")), shared)
+    assert sorted(r.run_day for r in shared.read("days").collect()) == days
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_price_writes_equal_a_replay_of_all_answers(spark, data_dir, name):
     table = data_dir / name
