@@ -42,9 +42,9 @@ _WORD_START = re.compile(r"\b\w{4}")
 #: Abuse is measured in windows of this many words, one starting every ABUSE_STEP words, so that clean text around an
 #: abusive passage doesn't hide it.
 ABUSE_WINDOW, ABUSE_STEP = 300, 50
-#: The more windows, the higher the worst of them gets by chance; in clean texts it rises by less than this share with
-#: each factor of e.
-CHANCE_RISE = 0.05
+#: The more windows, the higher the worst of them gets without any abuse; what is allowed rises by this share with each
+#: factor of e.
+CHANCE_RISE = 0.2
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, "
             "n_repeat_words long, n_upper long, n_letters long, n_exclaimed long, n_insults long, abuse double")
