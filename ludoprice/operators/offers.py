@@ -116,24 +116,33 @@ def hit_keys(search: DataFrame) -> DataFrame:
     return _hit_zero(search).select(F.col("hit0.id").alias("plain")).where("plain is not null").distinct()
 
 
+def passing_hits(games: DataFrame, search: DataFrame, gate: float = AGGREGATOR_GATE,
+                 first: int | None = None) -> DataFrame:
+    """Hits of every game's latest search that match its title: (game_id, plain, listing_title, similarity_score).
+
+    Each of the ``first`` hits (None: all) is scored by itself against the
+    catalog title with :func:`best_match` (profile standard).
+    """
+    hits = F.col("hits") if first is None else F.slice("hits", 1, first)
+    found = search_groups(_ok_latest(search, ["body"])).select("game_id", "request_id", F.explode(hits).alias("hit"))
+    groups = (found.filter(F.col("hit.id").isNotNull() & F.col("hit.title").isNotNull())
+              .join(game_titles(games), "game_id")
+              .select("game_id", "request_id", F.col("title").alias("query"), F.array("hit").alias("hits"),
+                      F.col("hit.id").alias("plain"), F.col("hit.title").alias("listing_title")))
+    scored = with_best_match(with_candidates(groups, "standard"))
+    return scored.filter(F.round(F.col("score"), ROUND_PLACES) >= F.lit(gate)).select(
+        "game_id", "plain", "listing_title", F.col("score").alias("similarity_score"))
+
+
 def gated_best_price(games: DataFrame, search: DataFrame, offer_responses: DataFrame,
                      gate: float = AGGREGATOR_GATE, default_shop: str = DEFAULT_AGGREGATOR_SHOP) -> DataFrame:
     """Aggregator quote per game when its first search hit really matches the title.
 
-    Hit 0 is scored against the catalog title with :func:`best_match` (profile
-    standard); at ``gate`` or above, the cheapest offer of the latest ok price
+    When hit 0 passes ``gate``, the cheapest offer of the latest ok price
     list under the hit's id is the quote, with the real score.
     """
-    hits = _hit_zero(search).join(game_titles(games), "game_id")
-    groups = hits.select("game_id", "request_id", F.col("title").alias("query"),
-                         F.array(F.col("hit0")).alias("hits"), F.col("hit0.id").alias("plain"),
-                         F.col("hit0.title").alias("listing_title"))
-    scored = with_best_match(with_candidates(groups.filter(F.col("plain").isNotNull()
-                                                           & F.col("listing_title").isNotNull()), "standard"))
-    passing = scored.filter(F.round(F.col("score"), ROUND_PLACES) >= F.lit(gate)).select(
-        "game_id", "plain", "listing_title", F.col("score").alias("similarity_score"))
     best = latest_cheapest_offers(offer_responses, default_shop)
-    return passing.join(best.select("plain", "amount", "shop", "url"), "plain").select(
+    return passing_hits(games, search, gate, first=1).join(best.select("plain", "amount", "shop", "url"), "plain").select(
         "game_id", "listing_title", euro_label(F.col("amount")).alias("price_label"),
         "shop", "url", "similarity_score")
 

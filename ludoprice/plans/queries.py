@@ -16,21 +16,26 @@ from .. import DEFAULT_NOW
 from ..functions import formatting as FMT
 from ..functions.text import PROFILES, normalize_title as normalize_col, title_terms as terms_col
 from ..operators import best_titles as A
+from ..operators import catalog_versions as CV
 from ..operators import cursor as CUR
 from ..operators import evidence as E
 from ..operators import history as H
 from ..operators import matching as M
 from ..operators import merge as W
+from ..operators import offer_front as OF
 from ..operators import offers as O
 from ..operators import outages as OUT
 from ..operators import queues as Q
 from ..operators import reports as R
+from ..operators import shop_prices as SHOP
+from ..operators import trends as TR
 from ..operators import typed_search as TS
 from ..operators import write_audit as WA
 from ..sources import catalog as C
 from ..sources import responses as S
 from ..sources import markup as HTML
 from ..store import Store
+from ..streaming import alerts as SA
 from ..streaming import catalog as SC
 from ..streaming import prices as SP
 from ..tables import Tables
@@ -518,6 +523,35 @@ def price_history(spark: SparkSession, folder: str) -> DataFrame:
     return H.price_history(_t(spark, folder).offer_responses)
 
 
+def catalog_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each game's catalog record, with the time it held."""
+    return CV.catalog_history(_t(spark, folder).catalog_pages)
+
+
+def undominated_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's offers that no other beats in price, freshness and match together."""
+    t = _t(spark, folder)
+    return OF.undominated_offers(t.game_rows, t.search_responses, t.offer_responses)
+
+
+def shop_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """What every shop charges now for each catalog game."""
+    t = _t(spark, folder)
+    return SHOP.shop_price_comparison(t.game_rows, t.shop_listings, t.listing_prices)
+
+
+def genre_price_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """What the games of each genre cost, week by week."""
+    t = _t(spark, folder)
+    return TR.genre_price_trend(t.game_rows, t.search_responses, t.offer_responses, region="eu")
+
+
+def match_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """How many games were searched and how well they matched over the last 7 and 30 days, for every day."""
+    store = Store.for_run(spark, "match_quality_trend")
+    return TR.match_quality_trend(store.write("daily", TR.daily_matches(_groups(spark, folder))), spans=(7, 30))
+
+
 def price_evidence_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return E.price_evidence(t.price_rows, t.search_responses, t.offer_responses, t.deal_responses,
@@ -563,6 +597,13 @@ def stream_price_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                    name_glob="offer_responses.parquet")
 
 
+def low_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game that became cheaper than ever before, reported as the answers landed."""
+    t = _t(spark, folder)
+    return SA.low_price_alerts(spark, folder, t.game_rows, t.search_responses, Store.for_run(spark, "low_price_alerts"),
+                               name_glob="offer_responses.parquet")
+
+
 # Reference SQL -------------------------------------------------------------
 
 SQL_FOLDER = Path(__file__).with_name("sql")

@@ -43,8 +43,18 @@ def latest_request_ids(responses: DataFrame, key: str = "game_id") -> DataFrame:
 def latest_rows(responses: DataFrame, key: str = "game_id") -> DataFrame:
     """Whole latest rows per key: winners are picked on narrow columns, then the
     wide bodies are kept by a semi-join on the winning request ids."""
-    winners = latest_request_ids(responses, key)
-    return responses.join(winners, [key, "request_id"], "left_semi")
+    return whole_rows(responses, latest_request_ids(responses, key), [key, "request_id"])
+
+
+def whole_rows(responses: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The responses whose keys are in ``wanted``.
+
+    Bodies leave through a generator, so that a later step parses only these:
+    a filter on a parsed body would otherwise be moved below the join.
+    """
+    bodies = [c for c in responses.columns if c.endswith("body")]
+    rest = [c for c in responses.columns if c not in bodies]
+    return responses.join(wanted, keys, "left_semi").select(*rest, F.inline(F.array(F.struct(*bodies))))
 
 
 def latest_responses(search: DataFrame, deals: DataFrame, storefront: DataFrame) -> DataFrame:
@@ -79,13 +89,14 @@ def search_groups(search: DataFrame) -> DataFrame:
             .select("request_id", "game_id", "query", "requested_at", hit_structs.alias("hits")))
 
 
-def aggregator_offers(offers: DataFrame, default_shop: str = DEFAULT_AGGREGATOR_SHOP) -> DataFrame:
-    """One row per offer of every listing key in ok aggregator price responses."""
+def aggregator_offers(offers: DataFrame, default_shop: str = DEFAULT_AGGREGATOR_SHOP,
+                      keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per offer of every listing key in ok aggregator price responses, with the response's ``keep`` columns."""
     v = J.parse(F.col("body"))
     data = J.as_map(J.field(v, "$.data"))
     ok = offers.filter((F.col("status") == 200) & J.is_object(v) & data.isNotNull())
-    keyed = ok.select("request_id", "plain", "requested_at", F.explode(data).alias("listing_key", "offers_v"))
-    exploded = keyed.select("request_id", "plain", "requested_at", "listing_key",
+    keyed = ok.select("request_id", "plain", "requested_at", *keep, F.explode(data).alias("listing_key", "offers_v"))
+    exploded = keyed.select("request_id", "plain", "requested_at", *keep, "listing_key",
                             F.posexplode(J.as_array(F.col("offers_v"))).alias("offer_pos", "o"))
     o = F.col("o")
     return exploded.select(
@@ -93,7 +104,7 @@ def aggregator_offers(offers: DataFrame, default_shop: str = DEFAULT_AGGREGATOR_
         J.number(J.field(o, "$.price_new")).alias("amount"),
         F.coalesce(J.get(o, "$.shop.name", "string"), F.lit(default_shop)).alias("shop"),
         F.coalesce(J.get(o, "$.url", "string"), F.lit("")).alias("url"),
-        "plain", "requested_at",
+        "plain", "requested_at", *keep,
     )
 
 

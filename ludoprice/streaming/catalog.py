@@ -21,6 +21,7 @@ from ..operators import merge as W
 from ..sources import catalog as C
 from ..store import Store
 from .keyed import KeyedTable, as_state, merge_ordered, visible
+from .landing import apply_landed_files
 
 SEQ = ["fetched_at", "fetch_id", "pos"]
 SEQ_TYPE = "struct<fetched_at: timestamp_ntz, fetch_id: bigint, pos: int>"
@@ -85,19 +86,7 @@ class CatalogStream:
 
     def run(self, landing: str, files_per_trigger: int | None = None, name_glob: str | None = None) -> DataFrame:
         """Process every landed file not yet committed, then stop; return the games table."""
-        options = {"pathGlobFilter": name_glob} if name_glob else {}
-        schema = self.spark.read.options(**options).parquet(landing).schema
-        reader = self.spark.readStream.schema(schema).options(**options)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        query = (reader.parquet(landing).writeStream
-                 .foreachBatch(self.apply)
-                 .option("checkpointLocation", self.store.path("checkpoint"))
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        apply_landed_files(self.store, landing, self.apply, files_per_trigger, name_glob)
         self.store.write("cursor", self.cursor_row())
         return self.result()
 

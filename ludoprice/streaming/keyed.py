@@ -60,12 +60,22 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.root).select(*self.columns)
 
+    def _touched(self, batch: DataFrame) -> list[int]:
+        return [row[0] for row in batch.select(self.part).distinct().collect()]
+
+    def _rows(self, parts: list[int]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self.root)
+        return rows.where(F.col(PART).isin(parts)).select(*self.columns)
+
+    def held(self, batch: DataFrame) -> DataFrame:
+        """The rows of the partitions that hold keys of ``batch``."""
+        return self._rows(self._touched(batch))
+
     def update(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the partitions that hold keys of ``batch`` by ``merge(their rows, batch)``."""
-        touched = [row[0] for row in batch.select(self.part).distinct().collect()]
+        touched = self._touched(batch)
         if touched:
-            held = self.spark.read.schema(self.schema).parquet(self.root).where(F.col(PART).isin(touched))
-            self._write(merge(held.select(*self.columns), batch).withColumn(PART, self.part), self.staged)
+            self._write(merge(self._rows(touched), batch).withColumn(PART, self.part), self.staged)
             self._replace()
 
 

@@ -22,6 +22,7 @@ from ..operators.offers import AGGREGATOR_GATE, cheapest_offer, game_titles
 from ..sources.responses import DEFAULT_AGGREGATOR_SHOP, aggregator_offers, latest_rows, search_groups
 from ..store import Store
 from .keyed import KeyedTable, as_state, merge_ordered, visible
+from .landing import apply_landed_files
 
 SEQ = ["requested_at", "request_id"]
 SEQ_TYPE = "struct<requested_at: timestamp_ntz, request_id: bigint>"
@@ -77,19 +78,7 @@ class PriceStream:
             held, rows, "game_id", SEQ, W.PRICE_UPDATES, W.PRICE_KEPT, PRICE_COLUMNS))
 
     def run(self, landing: str, files_per_trigger: int | None = None, name_glob: str | None = None) -> DataFrame:
-        options = {"pathGlobFilter": name_glob} if name_glob else {}
-        schema = self.spark.read.options(**options).parquet(landing).schema
-        reader = self.spark.readStream.schema(schema).options(**options)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        query = (reader.parquet(landing).writeStream
-                 .foreachBatch(self.apply)
-                 .option("checkpointLocation", self.store.path("checkpoint"))
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
+        apply_landed_files(self.store, landing, self.apply, files_per_trigger, name_glob)
         return self.result()
 
     def result(self) -> DataFrame:

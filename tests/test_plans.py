@@ -41,3 +41,17 @@ def test_page_range_reaches_the_scan(spark, data_dir):
         assert "GreaterThan" in _plan(getattr(Q, name)(spark, folder)).split("PushedFilters:", 1)[1], name
     assert "LessThan(page," in _plan(Q.union_page_batches(spark, folder))
     assert "Window" not in _plan(Q.catalog_page_scan(spark, folder))
+
+
+def test_only_latest_answers_are_parsed(spark, data_dir):
+    """No body is parsed below the semi-join that keeps the latest answers."""
+    plan = Q.first_hit_lookup(spark, str(data_dir / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    depth = None
+    for line in plan.splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if "Join LeftSemi" in line:
+            depth = indent
+        elif depth is not None and indent <= depth:
+            depth = None
+        assert depth is None or "parse" not in line.lower(), line
+    assert "Join LeftSemi" in plan and "parse" in plan.lower()
