@@ -186,13 +186,12 @@ def group_tfidf(groups: DataFrame, profile: str = "full", stop_words=None,
                 max_features: int = DEFAULT_MAX_FEATURES) -> DataFrame:
     """Weighted terms per document of every group; doc_pos -1 is the query."""
     g = with_tfidf(with_candidates(groups, profile, stop_words), "docs", max_features, "fit")
-    per_doc = g.select("request_id", F.col("fit.vocab").alias("vocab"), F.explode("fit.vecs").alias("v"))
-    per_term = per_doc.select("request_id", F.col("v.pos").alias("doc_pos"),
-                              F.explode(F.arrays_zip(F.col("vocab").alias("term"), F.col("v.w").alias("weight")))
-                              .alias("tw"))
-    return (per_term.select("request_id", F.col("doc_pos").cast("int").alias("doc_pos"),
-                            F.col("tw.term").alias("term"), F.col("tw.weight").alias("weight"))
-            .filter(F.col("weight") > 0))
+    # The fit leaves through one generator, so it is worked out once per group whatever columns are read.
+    fitted = g.select("request_id", F.inline(F.array("fit")))
+    weighted = F.flatten(F.transform("vecs", lambda v: F.filter(
+        F.zip_with("vocab", v["w"], lambda term, w: F.struct(v["pos"].cast("int").alias("doc_pos"), term.alias("term"),
+                                                             w.alias("weight"))), lambda x: x["weight"] > 0)))
+    return fitted.select("request_id", F.inline(weighted))
 
 
 def with_pair_score(df: DataFrame, left: str, right: str, stop_words=None,
