@@ -537,7 +537,8 @@ def undominated_offers(spark: SparkSession, folder: str) -> DataFrame:
 def shop_price_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """What every shop charges now for each catalog game."""
     t = _t(spark, folder)
-    return SHOP.shop_price_comparison(t.game_rows, t.shop_listings, t.listing_prices)
+    return SHOP.shop_price_comparison(t.game_rows, t.shop_listings, t.listing_prices,
+                                      Store.for_run(spark, "shop_price_comparison"))
 
 
 def genre_price_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -146,7 +146,7 @@ def test_undominated_offers_equal_a_reading_of_all_answers(spark, folder, hits):
     assert_same_rows(_tuples(Q.undominated_offers(spark, str(folder))), want)
 
 
-def test_shop_price_comparison_equals_all_pairs(spark, folder):
+def test_shop_price_comparison_equals_all_pairs(spark, folder, tmp_path):
     games = spark.read.parquet(str(folder / "game_rows.parquet")).orderBy("game_id").limit(200).cache()
     listings = spark.read.parquet(str(folder / "shop_listings.parquet")).orderBy("listing_id").limit(600).cache()
     titles, prices = defaultdict(list), {}
@@ -169,7 +169,8 @@ def test_shop_price_comparison_equals_all_pairs(spark, folder):
         want += [(*row, 1 + amounts.index(row[5]), row[5] - amounts[0]) for _, row in best.values()]
     assert len(want) > 20 and any(row[7] > 1 for row in want)
     listing_prices = spark.read.parquet(str(folder / "listing_prices.parquet"))
-    assert_same_rows(_tuples(SHOP.shop_price_comparison(games, listings, listing_prices)), want)
+    got = SHOP.shop_price_comparison(games, listings, listing_prices, Store(spark, str(tmp_path)))
+    assert_same_rows(_tuples(got), want)
 
 
 def test_genre_prices_equal_a_plain_reading(spark, folder, hits):
