@@ -103,7 +103,7 @@ def stream_catalog_ingest(spark: SparkSession, landing: str, games: DataFrame, c
                           files_per_trigger: int | None = None, name_glob: str | None = None) -> DataFrame:
     """Run (or resume) the catalog stream over the files of folder ``landing`` and return the games table.
 
-    ``name_glob`` restricts the stream to matching file names when the folder
-    holds other tables too.
+    ``name_glob`` restricts the stream to matching tables, each a file or a
+    folder of files, when the folder holds other tables too.
     """
     return CatalogStream(store, games, cursor).run(landing, files_per_trigger, name_glob)

@@ -15,14 +15,16 @@ def apply_landed_files(store: Store, landing: str, apply: Callable[[DataFrame, i
 
     Progress is kept in the store's checkpoint.  After a crash the batch that
     was not committed is applied once more, with the same id and rows.
-    ``name_glob`` restricts the stream to matching file names.
+    ``name_glob`` restricts the stream to the matching entries of ``landing``,
+    each of which is a file or a folder of files.
     """
-    options = {"pathGlobFilter": name_glob} if name_glob else {}
-    schema = store.spark.read.options(**options).parquet(landing).schema
-    reader = store.spark.readStream.schema(schema).options(**options)
+    # The braces make any name a pattern; streams read a single file only through a pattern.
+    source = f"{landing.rstrip('/')}/{{{name_glob}}}" if name_glob else landing
+    schema = store.spark.read.parquet(source).schema
+    reader = store.spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    query = (reader.parquet(landing).writeStream
+    query = (reader.parquet(source).writeStream
              .foreachBatch(apply)
              .option("checkpointLocation", store.path("checkpoint"))
              .trigger(availableNow=True)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ludoprice.plans import jobs as JOB
+from ludoprice.plans import queries as Q
 from ludoprice.store import Store
 from ludoprice.streaming import catalog as SC
 from ludoprice.streaming import prices as SP
@@ -169,3 +170,17 @@ def test_incremental_refresh_writes_cursor_after_data(spark, data_dir, tmp_path)
     games_done = os.path.getmtime(os.path.join(store.path("games"), "_SUCCESS"))
     cursor_done = os.path.getmtime(os.path.join(store.path("cursor"), "_SUCCESS"))
     assert games_done <= cursor_done
+
+
+@pytest.fixture(scope="module")
+def split_tables(spark, data_dir, tmp_path_factory):
+    """The small tables, each as a folder of several files."""
+    folder = tmp_path_factory.mktemp("split")
+    for path in (data_dir / "odd").glob("*.parquet"):
+        spark.read.parquet(str(path)).repartition(3).write.parquet(str(folder / path.name))
+    return str(folder)
+
+
+def test_alert_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
+    want = Q.low_price_alerts(spark, str(data_dir / "odd")).collect()
+    assert_same_rows(list(map(tuple, Q.low_price_alerts(spark, split_tables).collect())), list(map(tuple, want)), "alerts")
