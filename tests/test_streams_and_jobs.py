@@ -184,3 +184,8 @@ def split_tables(spark, data_dir, tmp_path_factory):
 def test_alert_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
     want = Q.low_price_alerts(spark, str(data_dir / "odd")).collect()
     assert_same_rows(list(map(tuple, Q.low_price_alerts(spark, split_tables).collect())), list(map(tuple, want)), "alerts")
+
+
+def test_catalog_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
+    want = Q.stream_catalog_ingest(spark, str(data_dir / "odd")).collect()
+    assert_same_rows(list(map(tuple, Q.stream_catalog_ingest(spark, split_tables).collect())), list(map(tuple, want)), "catalog")
