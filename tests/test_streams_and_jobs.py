@@ -189,3 +189,8 @@ def test_alert_stream_reads_a_table_of_several_files(spark, data_dir, split_tabl
 def test_catalog_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
     want = Q.stream_catalog_ingest(spark, str(data_dir / "odd")).collect()
     assert_same_rows(list(map(tuple, Q.stream_catalog_ingest(spark, split_tables).collect())), list(map(tuple, want)), "catalog")
+
+
+def test_price_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
+    want = Q.stream_price_refresh(spark, str(data_dir / "odd")).collect()
+    assert_same_rows(list(map(tuple, Q.stream_price_refresh(spark, split_tables).collect())), list(map(tuple, want)), "prices")
