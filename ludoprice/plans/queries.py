@@ -556,7 +556,7 @@ def match_quality_trend(spark: SparkSession, folder: str) -> DataFrame:
 def price_evidence_audit(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return E.price_evidence(t.price_rows, t.search_responses, t.offer_responses, t.deal_responses,
-                            t.storefront_responses)
+                            t.storefront_responses, Store.for_run(spark, "price_evidence_audit"))
 
 
 def table_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

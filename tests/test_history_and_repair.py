@@ -231,6 +231,10 @@ def test_price_evidence_equals_a_search_through_all_quotes(spark, folder):
                for name in ("search", "offer", "deal", "storefront")]
     got = price_evidence(spark.createDataFrame(stored, "game_id bigint, price_label string"), *answers)
     assert_same_rows(_tuples(got), want)
+    # Every side grows with the catalog, so none may be sent whole through one machine.
+    rerun = got.select("*")
+    rerun.collect()
+    assert "BroadcastExchange" not in rerun._jdf.queryExecution().executedPlan().toString()
 
 
 def test_repair_keeps_the_newest_row_and_loses_none(spark, folder, tmp_path):
