@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.text import normalize_title, title_terms, word_set
+from ..store import Store
 
 DEFAULT_MAX_FEATURES = 1000
 ROUND_PLACES = 9
-#: Candidate pairs one task produces in candidate search's word join.
+#: Pairs of titles that one task makes in candidate search.
 PAIRS_PER_TASK = 1_000_000
 
 
-
 def _count_in(arr: Column, value: Column) -> Column:
     return F.size(F.filter(arr, lambda x: x == value))
 
@@ -222,91 +222,95 @@ def is_similar(pairs: DataFrame, threshold: float = 0.6) -> DataFrame:
     return pairs.withColumn("similar", F.round(F.col("score"), ROUND_PLACES) >= F.lit(threshold))
 
 
-def _word_combinations(games: DataFrame, listings: DataFrame, k: int) -> DataFrame:
-    """For each word set of games, the ``k`` listings that share most of it: (game_set, listing_id).
+def _in_common_order(sets: DataFrame, df: DataFrame) -> DataFrame:
+    """``set_id``, and ``rest``: the set's words that listings have, from the rarest to the most frequent."""
+    words = sets.select("set_id", F.explode("words").alias("word")).join(df, "word")
+    ordered = F.array_sort(F.collect_list(F.struct("df", F.xxhash64("word").alias("word"))))
+    return words.groupBy("set_id").agg(F.transform(ordered, lambda w: w["word"]).alias("rest"))
+
+
+def _one_word_more(sets: DataFrame) -> DataFrame:
+    """Each set under every combination that one of its remaining words adds to its ``combo``."""
+    others = [c for c in sets.columns if c not in ("combo", "rest")]
+    return sets.select(*others, "combo", "rest", F.posexplode("rest").alias("at", "word")).select(
+        *others, F.xxhash64("combo", "word").alias("combo"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"))
 
-    Both tables hold words that very many listings carry: ``games`` a distinct
-    ``game_set`` with its ``words``, ``listings`` each ``listing_id`` with its
-    ``words``.  Such words form few different sets, so listings with an equal
-    set are first reduced to the ``k`` smallest ids.  A word in many sets is
-    split over as many slices as its pairs need.
+
+def _most_shared(games: DataFrame, listings: DataFrame, k: int, rare: int, store: Store) -> DataFrame:
+    """For each word set of games the ``k`` listings that share most of it: (game_set, listing_id, shared, rank).
+
+    Words are combined from rare to frequent, one more in each step.  A listing
+    whose shared words are exactly some combination can only be among the k
+    if its id is among the k smallest of all listings with that combination, so
+    a frequent combination hands on k listings, however many have it.  Those
+    of up to ``rare`` word sets are compared in full and not extended.  Nor is
+    a combination that can't reach the k listings already found for a game.
     """
-    same_set = Window.partitionBy("words").orderBy("listing_id")
-    kept = (listings.withColumn("nth", F.row_number().over(same_set)).filter(F.col("nth") <= k)
-            .groupBy("words").agg(F.collect_list("listing_id").alias("listing_ids"))
-            .withColumn("listing_set", F.xxhash64("words")))
-    of_listings = kept.select("listing_set", F.explode("words").alias("word"))
-    of_games = games.select("game_set", F.explode("words").alias("word"))
-    slices = (of_listings.groupBy("word").agg(F.count(F.lit(1)).alias("n_listings"))
-              .join(of_games.groupBy("word").agg(F.count(F.lit(1)).alias("n_games")), "word")
-              .select("word", F.ceil(F.col("n_listings") * F.col("n_games") / PAIRS_PER_TASK).cast("int").alias("slices")))
-    left = of_games.join(slices, "word").select(
-        "game_set", "word", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"))
-    right = of_listings.join(slices, "word").select(
-        "listing_set", "word", F.pmod("listing_set", "slices").cast("int").alias("slice"))
-    shared = left.join(right, ["word", "slice"]).groupBy("game_set", "listing_set").agg(F.count(F.lit(1)).alias("shared"))
-    most = Window.partitionBy("game_set").orderBy(F.desc("shared"), "listing_id")
-    return (shared.join(kept.select("listing_set", F.explode("listing_ids").alias("listing_id")), "listing_set")
-            .withColumn("nth", F.row_number().over(most)).filter(F.col("nth") <= k).select("game_set", "listing_id"))
-
-
-def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, rare: int = 1000,
-                     profile: str = "light") -> DataFrame:
+    left = games.select(F.col("set_id").alias("game_set"), F.lit(0).cast("long").alias("combo"), "rest")
+    right = listings.select("listing_ids", F.lit(0).cast("long").alias("combo"), "rest")
+    found, size = None, 0
+    while True:
+        size += 1
+        left = _one_word_more(left)
+        if found is not None:
+            bars = found.groupBy("game_set").agg(F.when(F.count(F.lit(1)) >= k, F.min("shared")).otherwise(0).alias("bar"))
+            left = left.join(bars, "game_set", "left").filter(
+                size + F.size("rest") >= F.coalesce("bar", F.lit(0))).drop("bar")
+        left = store.write(f"games_{size}", left)
+        if left.isEmpty():
+            return found
+        right = store.write(f"listings_{size}", _one_word_more(right).join(
+            left.select("combo").distinct(), "combo", "left_semi"))
+        counts = store.write(f"combos_{size}", right.groupBy("combo").agg(F.count(F.lit(1)).alias("n"))
+                             .join(left.groupBy("combo").agg(F.count(F.lit(1)).alias("games")), "combo")
+                             .withColumn("slices", F.ceil(F.col("games") * F.least("n", F.lit(max(rare, 1))) / PAIRS_PER_TASK)))
+        few, many = counts.filter(F.col("n") <= rare).select("combo"), counts.filter(F.col("n") > rare).select("combo")
+        compared = right.join(few, "combo", "left_semi").select("combo", "listing_ids", F.col("rest").alias("other"))
+        right = right.join(many, "combo", "left_semi")
+        smallest = Window.partitionBy("combo").orderBy("listing_id")
+        handed_on = (right.select("combo", F.explode("listing_ids").alias("listing_id"))
+                     .withColumn("nth", F.row_number().over(smallest)).filter(F.col("nth") <= k)
+                     .select("combo", F.array("listing_id").alias("listing_ids"), F.array().cast("array<long>").alias("other")))
+        # A combination of very many games is split over as many slices as its pairs need.
+        slices = counts.select("combo", "slices")
+        met = compared.unionByName(handed_on).join(slices, "combo").withColumn(
+            "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).drop("slices")
+        rows = (left.join(slices, "combo").withColumn("slice", F.pmod("game_set", "slices")).join(met, ["combo", "slice"])
+                .select("game_set", F.explode("listing_ids").alias("listing_id"),
+                        (size + F.size(F.array_intersect("rest", "other"))).alias("shared")))
+        left = left.join(many, "combo", "left_semi")
+        if found is not None:
+            rows = rows.unionByName(found.drop("rank"))
+        most = Window.partitionBy("game_set").orderBy(F.desc("shared"), "listing_id")
+        found = store.write(f"found_{size}", rows.groupBy("game_set", "listing_id").agg(F.max("shared").alias("shared"))
+                            .withColumn("rank", F.row_number().over(most)).filter(F.col("rank") <= k))
+
+
+def candidate_search(games: DataFrame, listings: DataFrame, k: int = 5, rare: int = 20,
+                     profile: str = "light", store: Store | None = None) -> DataFrame:
     """The ``k`` shop listings per game that share most distinct title words with it, smallest listing id first.
 
-    A word on up to ``rare`` listings links each of them to each game that has
-    it; ``rare`` changes the cost, never the result.  ``linked`` is the number
-    of rare words a pair shares.  What it can share beyond those are the
-    game's frequent words, so ``shared <= linked + frequent``.  With ``bar``
-    the k-th largest ``linked`` of the game, a pair whose bound is below
-    ``bar`` is beaten by k pairs; only the others are scored exactly.
-
-    Listings that share frequent words alone are found by their combinations
-    of frequent words, and only for games where these can still reach ``bar``.
+    Titles with equal words are treated once, and of the listings among them
+    only the k smallest ids count.  ``rare`` changes the cost, never the result.
     """
-    g = (games.groupBy("game_id").agg(F.min("title").alias("title"))
-         .select("game_id", normalize_title(F.col("title"), profile).alias("norm"))
-         .filter(F.col("norm") != "")
-         .withColumn("gw", word_set(F.col("norm"))))
-    lst = (listings.filter(F.col("listing_title").isNotNull())
-           .select("listing_id", normalize_title(F.col("listing_title"), profile).alias("norm"))
-           .withColumn("lw", word_set(F.col("norm"))))
-    listing_words = lst.select("listing_id", F.explode("lw").alias("word"))
-    df = listing_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    game_words = g.select("game_id", F.explode("gw").alias("word")).join(df, "word")
-    linking_game_words = game_words.filter(F.col("df") <= rare).select("game_id", "word")
-    frequent = (game_words.groupBy("game_id")
-                .agg(F.array_sort(F.collect_set(F.when(F.col("df") > rare, F.col("word")))).alias("words")))
-    # The word join multiplies rows by up to ``rare``; its game side is spread
-    # over enough tasks for the expected pair count, because adaptive
-    # execution would otherwise coalesce the small input into a few tasks
-    # and leave the whole expansion to them.
-    expected = (linking_game_words.join(df, "word")
-                .agg(F.coalesce(F.sum("df"), F.lit(0)).alias("pairs")).first()["pairs"])
-    parts = max(games.sparkSession.sparkContext.defaultParallelism,
-                -(-int(expected) // PAIRS_PER_TASK))
-    linked = (linking_game_words.repartition(parts, "game_id").join(listing_words, "word")
-              .groupBy("game_id", "listing_id").agg(F.count(F.lit(1)).alias("linked")))
-    by_linked = Window.partitionBy("game_id").orderBy(F.desc("linked"))
-    bars = (linked.withColumn("r", F.row_number().over(by_linked)).filter(F.col("r") <= k)
-            .groupBy("game_id").agg(F.when(F.count(F.lit(1)) >= k, F.min("linked")).otherwise(F.lit(0))
-                                    .alias("bar")))
-    bounded = frequent.join(bars, "game_id", "left").withColumn("bar", F.coalesce("bar", F.lit(0)))
-    survivors = (linked.join(bounded, "game_id")
-                 .filter(F.col("linked") + F.size("words") >= F.col("bar"))
-                 .select("game_id", "listing_id"))
-    open_games = (bounded.filter((F.size("words") > 0) & (F.size("words") >= F.col("bar")))
-                  .select("game_id", "words", F.xxhash64("words").alias("game_set")))
-    listing_sets = (listing_words.join(df.filter(F.col("df") > rare), "word").groupBy("listing_id")
-                    .agg(F.array_sort(F.collect_set("word")).alias("words")))
-    by_set = _word_combinations(open_games.select("game_set", "words").distinct(), listing_sets, k)
-    combined = open_games.join(by_set, "game_set").select("game_id", "listing_id")
-    scored = (survivors.unionByName(combined).distinct()
-              .join(g.select("game_id", "gw"), "game_id")
-              .join(lst.select("listing_id", "lw"), "listing_id")
-              .select("game_id", "listing_id",
-                      F.size(F.array_intersect("gw", "lw")).cast("int").alias("shared")))
-    w = Window.partitionBy("game_id").orderBy(F.desc("shared"), F.asc("listing_id"))
-    return (scored.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= k)
-            .select("game_id", F.col("rank").cast("int").alias("rank"), "listing_id", "shared"))
+    store = store or Store.for_run(games.sparkSession, "candidate_search")
+    titled = (games.groupBy("game_id").agg(F.min("title").alias("title"))
+              .select("game_id", F.array_sort(word_set(normalize_title(F.col("title"), profile))).alias("words"))
+              .filter(F.size("words") > 0).withColumn("set_id", F.xxhash64("words")))
+    listed = store.write("listing_words", listings.filter(F.col("listing_title").isNotNull()).select(
+        "listing_id", F.array_sort(word_set(normalize_title(F.col("listing_title"), profile))).alias("words")))
+    df = listed.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    df = store.write("word_counts", df)
+    same_words = Window.partitionBy("words").orderBy("listing_id")
+    listing_sets = store.write("listing_sets", listed.withColumn("nth", F.row_number().over(same_words)).filter(F.col("nth") <= k)
+                               .groupBy("words").agg(F.collect_list("listing_id").alias("listing_ids"))
+                               .withColumn("set_id", F.xxhash64("words")))
+    of_listings = _in_common_order(listing_sets, df).join(listing_sets.select("set_id", "listing_ids"), "set_id")
+    titled = store.write("game_words", titled)
+    of_games = _in_common_order(titled.select("set_id", "words").distinct(), df)
+    found = _most_shared(of_games, of_listings, k, rare, store)
+    if found is None:
+        found = games.sparkSession.createDataFrame([], "game_set long, listing_id long, shared int, rank int")
+    return titled.join(found, titled["set_id"] == found["game_set"]).select(
+        "game_id", F.col("rank").cast("int").alias("rank"), "listing_id", F.col("shared").cast("int").alias("shared"))

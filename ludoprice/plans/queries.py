@@ -178,7 +178,7 @@ def best_match(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_search(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return M.candidate_search(t.game_rows, t.shop_listings, k=5)
+    return M.candidate_search(t.game_rows, t.shop_listings, k=5, store=Store.for_run(spark, "candidate_search"))
 
 
 def listing_match_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,3 +106,16 @@ def test_typed_titles_are_found_with_one_error_per_word(spark):
                      for rank, (edits, extra, game) in enumerate(hits[:3], 1)]
     assert len(expected) > 100
     assert_same_rows([tuple(r) for r in found.collect()], expected)
+
+
+def test_candidate_search_makes_no_more_rows_than_titles_have_word_sets(spark, tmp_path):
+    """Made-up titles of few words, each of which very many titles have."""
+    titles = [(i, f"a{i % 7} b{i % 11} c{i % 13}") for i in range(3000)]
+    store = Store(spark, str(tmp_path))
+    found = M.candidate_search(spark.createDataFrame(titles, "game_id long, title string"),
+                               spark.createDataFrame(titles, "listing_id long, listing_title string"), store=store)
+    same = 7 * 11 * 13
+    expected = [(i, rank, i % same + (rank - 1) * same, 3) for i in range(3000) for rank in (1, 2, 3) if i % same + (rank - 1) * same < 3000]
+    assert_same_rows([tuple(r)[:4] for r in found.filter("shared = 3 and rank <= 3").collect()], expected)
+    written = sum(spark.read.parquet(str(path)).count() for path in tmp_path.iterdir())
+    assert written < 60 * same
