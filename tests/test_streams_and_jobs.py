@@ -173,24 +173,42 @@ def test_incremental_refresh_writes_cursor_after_data(spark, data_dir, tmp_path)
 
 
 @pytest.fixture(scope="module")
-def split_tables(spark, data_dir, tmp_path_factory):
-    """The small tables, each as a folder of several files."""
+def split_tables(spark, tmp_path_factory):
+    """Made-up tables of one game and its price lists, each table as a folder of several files."""
     folder = tmp_path_factory.mktemp("split")
-    for path in (data_dir / "odd").glob("*.parquet"):
-        spark.read.parquet(str(path)).repartition(3).write.parquet(str(folder / path.name))
+    at = "timestamp_ntz'2024-01-0%d 00:00:00'"
+
+    def table(name, *rows):
+        spark.sql(" union all ".join(f"select {row}" for row in rows)).repartition(3).write.parquet(
+            str(folder / f"{name}.parquet"))
+
+    table("game_rows", f"1L game_id, 'Star Quest' title, date'2020-01-01' release_date, 'RPG' genres, 'PC' platforms, "
+                       f"4.5D rating, 90 critic_score, {at % 1} last_update")
+    table("price_rows", f"1L game_id, 'Star Quest' title, '20.00€' price_label, 'A' shop, 'u' url, {at % 1} last_update, "
+                        "cast(0.9 as decimal(4,3)) similarity_score")
+    table("ingest_cursor", f"1 id, 0 last_page, {at % 1} last_extraction, 0 total_games_extracted")
+    table("search_responses", f"1L request_id, 1L game_id, 'Star Quest' query, {at % 1} requested_at, 200 status, "
+                              """'{"data": [{"id": "starquest", "title": "Star Quest"}]}' body""")
+    table("offer_responses", *(
+        f"{i}L request_id, 'starquest' plain, 'eu' region, {at % i} requested_at, 200 status, "
+        f"""'{{"data": {{"starquest": [{{"price_new": {10 - i}.5, "shop": {{"name": "B"}}, "url": "v"}}]}}}}' body"""
+        for i in range(1, 5)))
+    table("catalog_pages", *(
+        f"{i}L fetch_id, {i} page, {at % i} fetched_at, 200 status, "
+        f"""'{{"results": [{{"id": {i}, "name": "Game {i}", "genres": [], "platforms": []}}]}}' body""" for i in range(1, 5)))
     return str(folder)
 
 
-def test_alert_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
-    want = Q.low_price_alerts(spark, str(data_dir / "odd")).collect()
-    assert_same_rows(list(map(tuple, Q.low_price_alerts(spark, split_tables).collect())), list(map(tuple, want)), "alerts")
+def test_alert_stream_reads_a_table_of_several_files(spark, split_tables):
+    got = Q.low_price_alerts(spark, split_tables).select("game_id", "request_id", "amount", "previous_low")
+    assert_same_rows([tuple(r) for r in got.collect()], [(1, i, 10.5 - i, 11.5 - i) for i in (2, 3, 4)], "alerts")
 
 
-def test_catalog_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
-    want = Q.stream_catalog_ingest(spark, str(data_dir / "odd")).collect()
-    assert_same_rows(list(map(tuple, Q.stream_catalog_ingest(spark, split_tables).collect())), list(map(tuple, want)), "catalog")
+def test_catalog_stream_reads_a_table_of_several_files(spark, split_tables):
+    got = Q.stream_catalog_ingest(spark, split_tables).select("game_id", "title")
+    assert_same_rows([tuple(r) for r in got.collect()], [(i, f"Game {i}") for i in range(1, 5)], "catalog")
 
 
-def test_price_stream_reads_a_table_of_several_files(spark, data_dir, split_tables):
-    want = Q.stream_price_refresh(spark, str(data_dir / "odd")).collect()
-    assert_same_rows(list(map(tuple, Q.stream_price_refresh(spark, split_tables).collect())), list(map(tuple, want)), "prices")
+def test_price_stream_reads_a_table_of_several_files(spark, split_tables):
+    got = Q.stream_price_refresh(spark, split_tables).select("game_id", "price_label", "shop", "url")
+    assert_same_rows([tuple(r) for r in got.collect()], [(1, "6.50€", "B", "u")], "prices")
