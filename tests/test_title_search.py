@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ludoprice.operators import best_titles
+from ludoprice.operators import best_titles, comparison, shared_words
 from ludoprice.operators import matching as M
 from ludoprice.operators.typed_search import typed_title_search
 from ludoprice.store import Store
@@ -119,3 +119,40 @@ def test_candidate_search_makes_no_more_rows_than_titles_have_word_sets(spark, t
     assert_same_rows([tuple(r)[:4] for r in found.filter("shared = 3 and rank <= 3").collect()], expected)
     written = sum(spark.read.parquet(str(path)).count() for path in tmp_path.iterdir())
     assert written < 60 * same
+
+
+def scored_titles(spark):
+    """Made-up titles of games and listings with the matcher's score of each pair."""
+    rng = random.Random(5)
+    names = sorted({random_title(rng) for _ in range(60)} | {"2048", "жар 2", "quest quest star", "word1 word1 word2 word1"})
+    listed = sorted({random_title(rng) for _ in range(90)} | {"2048", "жар 2 3", "star quest quest", "word2 word1 word1"})
+    pairs = spark.createDataFrame([(a, b) for a in names for b in listed], "left string, right string")
+    scores = {(r.left, r.right): r.score for r in M.with_pair_score(pairs, "left", "right").collect()}
+    plain = [t for t in (*names, *listed) if not re.search("[a-z]", t)]
+    scores |= {(a, b): len({*a.split()} & {*b.split()}) / len({*a.split()} | {*b.split()}) for a in plain for b in plain}
+    return names, listed, {pair: round(score, 9) for pair, score in scores.items()}
+
+
+@pytest.mark.parametrize("most_words", [15, 3])
+def test_best_offers_are_found_by_combinations_of_words(spark, monkeypatch, most_words):
+    monkeypatch.setattr(shared_words, "MOST_WORDS", most_words)
+    names, listed, scores = scored_titles(spark)
+    offers = [(f"shop{i % 3}", t, i) for i, t in enumerate(listed)]
+    best = {}
+    for name in names:
+        for shop, title, rank in offers:
+            if scores[name, title] >= 0.5:
+                best[name, shop] = max(best.get((name, shop), (0,)), (scores[name, title], rank, title))
+    found = comparison.best_offers(spark.createDataFrame([(t,) for t in names], "norm string"),
+                                   spark.createDataFrame(offers, "shop string, norm string, rank long"), ["shop"])
+    assert len(best) > 40
+    assert_same_rows([(r.left, r.shop, r.right, round(r.score, 9)) for r in found.collect()],
+                     [(*key, title, score) for key, (score, _, title) in best.items()])
+
+
+def test_titles_meet_on_few_rows_however_common_their_words(spark):
+    """Made-up titles of three words, each of which very many titles have."""
+    titles = spark.createDataFrame([(f"a{i % 7} b{i % 11} c{i % 13}",) for i in range(1001)], "norm string")
+    listed = shared_words.combinations(titles, 0.5)
+    kept = listed.groupBy("combo", "inside").agg(F.min("mass").alias("mass")).select("combo", F.struct("inside", "mass").alias("right"))
+    assert shared_words.meet(titles, kept, 0.5).count() <= 4 * 1001
