@@ -156,3 +156,17 @@ def test_titles_meet_on_few_rows_however_common_their_words(spark):
     listed = shared_words.combinations(titles, 0.5)
     kept = listed.groupBy("combo", "inside").agg(F.min("mass").alias("mass")).select("combo", F.struct("inside", "mass").alias("right"))
     assert shared_words.meet(titles, kept, 0.5).count() <= 4 * 1001
+
+
+@pytest.mark.parametrize("most_words", [15, 3])
+def test_best_games_are_found_by_combinations_of_words(spark, tmp_path, monkeypatch, most_words):
+    monkeypatch.setattr(shared_words, "MOST_WORDS", most_words)
+    names, listed, scores = scored_titles(spark)
+    expected = []
+    for title in listed:
+        top = max(scores[name, title] for name in names)
+        tied = [i for i, name in enumerate(names) if scores[name, title] == top]
+        expected += [(title, top, tied[0], sum(1 + i % 3 for i in tied))] if top else []
+    titles = spark.createDataFrame([(t, i, 1 + i % 3) for i, t in enumerate(names)], "norm string, game_id long, n long")
+    found = best_titles.best_games(spark.createDataFrame([(t,) for t in listed], "norm string"), titles, Store(spark, str(tmp_path)))
+    assert_same_rows([(r.left, r.rounded, r.game_id, r.n) for r in found.collect()], expected)
