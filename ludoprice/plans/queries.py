@@ -190,7 +190,8 @@ def listing_match_audit(spark: SparkSession, folder: str) -> DataFrame:
 def typed_title_search(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog games that visitors meant by what they typed."""
     t = _t(spark, folder)
-    return TS.typed_title_search(t.typed_searches, t.game_rows, k=5)
+    return TS.typed_title_search(t.typed_searches, t.game_rows, k=5,
+                                 store=Store.for_run(spark, "typed_title_search"))
 
 
 # Merges ------------------------------------------------------------------

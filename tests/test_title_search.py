@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ludoprice.operators import best_titles, comparison, shared_words
+from ludoprice.operators import best_titles, comparison, shared_words, typed_search
 from ludoprice.operators import matching as M
 from ludoprice.operators.typed_search import typed_title_search
 from ludoprice.store import Store
@@ -79,7 +79,11 @@ def edited(word):
     return out | {word[:i] + word[i + 1] + word[i] + word[i + 2:] for i in range(len(word) - 1)}
 
 
-def test_typed_titles_are_found_with_one_error_per_word(spark):
+@pytest.mark.parametrize("depths, most", [
+    (typed_search.DEPTHS, typed_search.MOST_COMBINATIONS), (((1, 1), (3, 2)), 20)])
+def test_typed_titles_are_found_with_one_error_per_word(spark, monkeypatch, depths, most):
+    monkeypatch.setattr(typed_search, "DEPTHS", depths)
+    monkeypatch.setattr(typed_search, "MOST_COMBINATIONS", most)
     rng = random.Random(8)
 
     def text():
@@ -108,6 +112,25 @@ def test_typed_titles_are_found_with_one_error_per_word(spark):
     assert_same_rows([tuple(r) for r in found.collect()], expected)
 
 
+def test_typed_texts_meet_few_titles_however_common_their_words(spark, tmp_path):
+    """Made-up titles that each have a word of their own and two that very many titles have."""
+    first, second = ["a" * 3, "b" * 3, "c" * 3], ["d" * 6, "e" * 6]
+    games = [(i, f"{first[i % 3]} {second[i % 2]} {100000 + i}") for i in range(3000)]
+    typed = [(i, text) for i, text in enumerate([*first, *second, *(f"{a} {b}x" for a in first for b in second)])]
+    store = Store(spark, str(tmp_path))
+    found = typed_title_search(spark.createDataFrame(typed, "search_id long, typed string"),
+                               spark.createDataFrame(games, "game_id long, title string"), k=4, store=store)
+    expected = []
+    for search, text in typed:
+        words = text.replace("x", "").split()
+        hits = [(i, title) for i, title in games if set(words) <= set(title.split())][:4]
+        expected += [(search, rank, i, title, int("x" in text), 3 - len(words)) for rank, (i, title) in enumerate(hits, 1)]
+    assert_same_rows([tuple(r) for r in found.collect()], expected)
+    assert store.read("able").filter("not few").count() == 0
+    wanted, listed = store.read("wanted"), typed_search.listed_titles(store.read("titles"))
+    assert typed_search.shortest_titles(wanted, listed, 4).count() == 4 * len(typed)
+
+
 def test_candidate_search_makes_no_more_rows_than_titles_have_word_sets(spark, tmp_path):
     """Made-up titles of few words, each of which very many titles have."""
     titles = [(i, f"a{i % 7} b{i % 11} c{i % 13}") for i in range(3000)]
